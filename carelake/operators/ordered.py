@@ -60,15 +60,15 @@ def with_previous(
     carry = list(carry)
     b = "__bucket"
     data = df.withColumn(b, bucket)
-    order_struct = F.struct(*[o.alias(f"o{i}") for i, o in enumerate(order)])
     carry_struct = F.struct(*[F.col(c).alias(c) for c in carry])
     local = Window.partitionBy(*keys, b).orderBy(*order)
     data = data.withColumn("__has_local", F.lag(F.lit(True)).over(local).isNotNull())
+    data = data.withColumn("__is_last", F.lead(F.lit(True)).over(local).isNull())
     for c in carry:
         data = data.withColumn(f"__local_{c}", F.lag(F.col(c)).over(local))
 
-    last_of_bucket = data.groupBy(*keys, b).agg(
-        F.max_by(carry_struct, order_struct).alias("__last")
+    last_of_bucket = data.where(F.col("__is_last")).select(
+        *keys, b, carry_struct.alias("__last")
     )
     per_key = Window.partitionBy(*keys).orderBy(b)
     prev_bucket = last_of_bucket.select(
@@ -85,7 +85,9 @@ def with_previous(
                 F.col("__prev_last")[c]
             ),
         )
-    return out.drop(b, "__has_local", "__prev_last", *[f"__local_{c}" for c in carry])
+    return out.drop(
+        b, "__has_local", "__is_last", "__prev_last", *[f"__local_{c}" for c in carry]
+    )
 
 
 def running_sum(
