@@ -14,6 +14,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from carelake.session import reliable_checkpoint
 
@@ -75,3 +76,34 @@ def append_table(df: DataFrame, qualified: str, partition_by: list[str] | None =
 def publish_view(spark: SparkSession, qualified: str, select_sql: str) -> None:
     """Create or replace a permanent view from a SELECT over catalog tables."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
+
+
+def upsert_by_key(
+    df: DataFrame, qualified: str, key: str, block: str = "key_block", width: int = 1_000_000
+) -> None:
+    """Merge ``df`` (one row per ``key``) into a table keyed by ``key``.
+
+    New keys are inserted, present keys replaced by ``df``'s row, other keys
+    kept. The table is partitioned by blocks of keys (``key div width``); a
+    merge rewrites only the blocks that ``df`` touches, reading them once
+    through a reliable checkpoint. Merging the same rows again changes nothing.
+    """
+    spark = df.sparkSession
+    rows = df.withColumn(block, F.floor(F.col(key) / F.lit(width)).cast("long"))
+    if not table_exists(spark, qualified):
+        create_table(rows, qualified, partition_by=[block])
+        return
+    columns = spark.table(qualified).columns
+    blocks = [r[0] for r in rows.select(block).distinct().collect()]
+    if not blocks:
+        return
+    kept = spark.table(qualified).where(F.col(block).isin(blocks)).join(
+        rows.select(key), key, "left_anti"
+    )
+    merged = reliable_checkpoint(kept.select(*columns).unionByName(rows.select(*columns)))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.insertInto(qualified, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)

@@ -49,3 +49,8 @@ def spark(scratch):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sf1(data_root) -> str:
+    return os.path.join(data_root, "sf0.1")
