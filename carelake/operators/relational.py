@@ -20,12 +20,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def distinct_by(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def distinct_by(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
     """One row per key value, for tables whose rows sharing a key are copies.
 
-    The shuffle is on the (well spread) id, never on a skewed business key.
+    With ``columns`` (which must include the key) only those columns are
+    kept, and since copies agree on every column the rows are deduplicated
+    by a hash aggregate over them; otherwise the first row per key is kept.
+    Either way the shuffle is on the id, never on a skewed business key.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if columns is not None:
+        cols = list(dict.fromkeys([*keys, *columns]))
+        return df.select(*cols).distinct()
     return df.dropDuplicates(keys)
 
 

@@ -21,9 +21,9 @@ from carelake.operators.relational import distinct_by
 from carelake.sources.tables import read_tables
 
 
-def delivered_once(care_events: DataFrame) -> DataFrame:
-    """Each delivered care event once."""
-    return distinct_by(care_events, "care_event_id")
+def delivered_once(care_events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Each delivered care event once, keeping ``columns`` (all when None)."""
+    return distinct_by(care_events, "care_event_id", columns)
 
 
 def _event_day() -> F.Column:
@@ -33,7 +33,9 @@ def _event_day() -> F.Column:
 def care_minutes_daily(care_events: DataFrame) -> DataFrame:
     """Per resident, facility and calendar day: events, minutes and the number
     of distinct normalised event types."""
-    events = delivered_once(care_events)
+    events = delivered_once(
+        care_events, ["resident_id", "facility_id", "event_date", "event_type", "duration_minutes"]
+    )
     return events.groupBy("resident_id", "facility_id", _event_day().alias("event_day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("duration_minutes").alias("care_minutes"),
@@ -48,7 +50,9 @@ def care_minutes_rolling_7d(care_events: DataFrame) -> DataFrame:
     Events are first reduced to one row per resident-day, so the rolling
     window runs over at most one row per day of history per resident.
     """
-    daily = delivered_once(care_events).groupBy(
+    daily = delivered_once(
+        care_events, ["resident_id", "event_date", "duration_minutes"]
+    ).groupBy(
         "resident_id", _event_day().alias("event_day")
     ).agg(
         F.count(F.lit(1)).alias("events"),
@@ -77,7 +81,7 @@ def _resident_sequence(events: DataFrame, carry: list[str]) -> DataFrame:
 def care_gaps(care_events: DataFrame, threshold_hours: float = 24) -> DataFrame:
     """Intervals longer than ``threshold_hours`` between consecutive events of a
     resident (all facilities together)."""
-    events = delivered_once(care_events).select("care_event_id", "resident_id", "event_date")
+    events = delivered_once(care_events, ["resident_id", "event_date"])
     seq = _resident_sequence(events, ["event_date"])
     gap = hours_between(F.col("prev_event_date"), F.col("event_date"))
     return seq.where(F.col("prev_exists") & (gap > F.lit(float(threshold_hours)))).select(
@@ -90,7 +94,7 @@ def care_gaps(care_events: DataFrame, threshold_hours: float = 24) -> DataFrame:
 
 def event_type_mix_by_facility(care_events: DataFrame) -> DataFrame:
     """Share of each normalised event type among a facility's events."""
-    counts = delivered_once(care_events).groupBy(
+    counts = delivered_once(care_events, ["facility_id", "event_type"]).groupBy(
         "facility_id", normalized("event_type").alias("event_type")
     ).agg(F.count(F.lit(1)).alias("events"))
     per_facility = Window.partitionBy("facility_id")
@@ -99,9 +103,9 @@ def event_type_mix_by_facility(care_events: DataFrame) -> DataFrame:
 
 def event_type_transitions(care_events: DataFrame) -> DataFrame:
     """How often each normalised event type follows another for one resident."""
-    events = delivered_once(care_events).select(
-        "care_event_id", "resident_id", "event_date", normalized("event_type").alias("event_type")
-    )
+    events = delivered_once(
+        care_events, ["resident_id", "event_date", "event_type"]
+    ).withColumn("event_type", normalized("event_type"))
     seq = _resident_sequence(events, ["event_type"])
     return seq.where(F.col("prev_exists")).groupBy(
         F.col("prev_event_type").alias("from_type"), F.col("event_type").alias("to_type")
@@ -111,7 +115,7 @@ def event_type_transitions(care_events: DataFrame) -> DataFrame:
 def duration_outliers(care_events: DataFrame, z: float = 3.0) -> DataFrame:
     """Events whose duration lies more than ``z`` sample standard deviations
     from the mean duration of their normalised event type."""
-    events = delivered_once(care_events).select(
+    events = delivered_once(care_events, ["event_type", "duration_minutes"]).select(
         "care_event_id", normalized("event_type").alias("event_type"), "duration_minutes"
     ).where(F.col("event_type").isNotNull() & F.col("duration_minutes").isNotNull())
     stats = events.groupBy("event_type").agg(
@@ -126,7 +130,7 @@ def duration_outliers(care_events: DataFrame, z: float = 3.0) -> DataFrame:
 def resident_care_span(care_events: DataFrame) -> DataFrame:
     """Per resident: first and last event, events, active days and events per
     active day."""
-    return delivered_once(care_events).groupBy("resident_id").agg(
+    return delivered_once(care_events, ["resident_id", "event_date"]).groupBy("resident_id").agg(
         F.min("event_date").alias("first_event"),
         F.max("event_date").alias("last_event"),
         F.count(F.lit(1)).alias("events"),
@@ -137,7 +141,9 @@ def resident_care_span(care_events: DataFrame) -> DataFrame:
 def care_load_by_facility_month(care_events: DataFrame) -> DataFrame:
     """Per facility and month: events, minutes, residents served and events per
     resident."""
-    return delivered_once(care_events).groupBy(
+    return delivered_once(
+        care_events, ["facility_id", "event_date", "duration_minutes", "resident_id"]
+    ).groupBy(
         "facility_id", month_start("event_date").alias("month")
     ).agg(
         F.count(F.lit(1)).alias("events"),
@@ -156,7 +162,7 @@ def late_arrivals(
     scan; it runs over ranges of ids, each ordered in its own task, plus one
     row per range.
     """
-    events = delivered_once(care_events).select("care_event_id", "event_date")
+    events = delivered_once(care_events, ["event_date"])
     bucket = ordered.id_buckets(events, "care_event_id", rows_per_bucket)
     seen = ordered.exclusive_prefix_max(
         events, [F.col("care_event_id").asc()], bucket, "event_date", "seen_before"
@@ -181,7 +187,7 @@ def heavy_hitter_residents(care_events: DataFrame, share: float = 0.01) -> DataF
 def approx_duration_quantiles(care_events: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile durations per normalised
     event type, from a mergeable quantile sketch."""
-    events = delivered_once(care_events).select(
+    events = delivered_once(care_events, ["event_type", "duration_minutes"]).select(
         normalized("event_type").alias("event_type"), "duration_minutes"
     ).where(F.col("duration_minutes").isNotNull())
     q = F.percentile_approx("duration_minutes", [0.5, 0.9, 0.99], accuracy)

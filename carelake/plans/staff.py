@@ -19,8 +19,11 @@ from carelake.session import DEFAULT_AS_OF
 from carelake.sources.tables import read_tables
 
 
+_STAFFED = ["staff_id", "resident_id", "event_date", "duration_minutes"]
+
+
 def _staffed_events(care_events: DataFrame) -> DataFrame:
-    return distinct_by(care_events, "care_event_id").where(F.col("staff_id").isNotNull())
+    return distinct_by(care_events, "care_event_id", _STAFFED).where(F.col("staff_id").isNotNull())
 
 
 def staff_workload_daily(care_events: DataFrame) -> DataFrame:
