@@ -47,11 +47,14 @@ def _windows(residents: DataFrame, stay_col: str, average_rank: bool, strict_sum
     ranked = ordered.rank_desc(
         numbered, ["facility_id"], stay_col, "longest_stay_rank_by_facility", average=average_rank
     )
+    # The facility scans follow the admission order just computed, so rows
+    # that tie on every column are taken in one consistent order throughout.
+    by_number = [F.col("admission_order").asc()]
     with_prev = ordered.with_previous(
-        ranked, ["facility_id"], order, _admission_day(), ["admission_date"], prefix="prev_"
+        ranked, ["facility_id"], by_number, _admission_day(), ["admission_date"], prefix="prev_"
     ).withColumnRenamed("prev_admission_date", "prev_resident_admission_date").drop("prev_exists")
     return ordered.running_sum(
-        with_prev, ["facility_id"], order, _admission_day(), sum_value,
+        with_prev, ["facility_id"], by_number, _admission_day(), sum_value,
         "cumulative_resident_days", strict=strict_sum,
     )
 
@@ -220,13 +223,14 @@ _ORDER = (
 )
 
 TENURE_WINDOWS_SQL = f"""
-WITH s AS (SELECT *, {_LOS} AS length_of_stay FROM residents),
+WITH s AS (SELECT *, {_LOS} AS length_of_stay,
+             ROW_NUMBER() OVER (ORDER BY {_ORDER}) AS admission_order FROM residents),
 w AS (
   SELECT resident_id, first_name, last_name, admission_date, discharge_date, length_of_stay,
-    ROW_NUMBER() OVER (ORDER BY {_ORDER}) AS admission_order,
+    admission_order,
     RANK() OVER (PARTITION BY facility_id ORDER BY length_of_stay DESC) AS rank_f,
-    LAG(admission_date) OVER (PARTITION BY facility_id ORDER BY {_ORDER}) AS prev_adm,
-    SUM(length_of_stay) OVER (PARTITION BY facility_id ORDER BY {_ORDER}
+    LAG(admission_date) OVER (PARTITION BY facility_id ORDER BY admission_order) AS prev_adm,
+    SUM(length_of_stay) OVER (PARTITION BY facility_id ORDER BY admission_order
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_days
   FROM s)
 SELECT resident_id, first_name, last_name, admission_date, discharge_date, length_of_stay,
@@ -237,14 +241,14 @@ FROM w ORDER BY length_of_stay DESC, resident_id NULLS LAST, admission_order LIM
 """
 
 TENURE_WINDOWS_FRACTIONAL_SQL = f"""
-WITH s AS (SELECT *, {_STAY_US} AS stay_us FROM residents),
+WITH s AS (SELECT *, {_STAY_US} AS stay_us,
+             ROW_NUMBER() OVER (ORDER BY {_ORDER}) AS admission_order FROM residents),
 w AS (
   SELECT *, stay_us::DOUBLE / 86400000000.0::DOUBLE AS length_of_stay,
-    ROW_NUMBER() OVER (ORDER BY {_ORDER}) AS admission_order,
     RANK() OVER (PARTITION BY facility_id ORDER BY stay_us DESC) AS rank_low,
     COUNT(*) OVER (PARTITION BY facility_id, stay_us) AS tied,
-    LAG(admission_date) OVER (PARTITION BY facility_id ORDER BY {_ORDER}) AS prev_adm,
-    SUM(stay_us::HUGEINT) OVER (PARTITION BY facility_id ORDER BY {_ORDER}
+    LAG(admission_date) OVER (PARTITION BY facility_id ORDER BY admission_order) AS prev_adm,
+    SUM(stay_us::HUGEINT) OVER (PARTITION BY facility_id ORDER BY admission_order
         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_us
   FROM s)
 SELECT resident_id, facility_id, first_name, last_name, age, gender, admission_date,
