@@ -20,7 +20,7 @@ the ordering: if row a precedes row b then bucket(a) <= bucket(b).
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,51 +43,105 @@ def _join_back(df: DataFrame, summary: DataFrame, cols: _Cols) -> DataFrame:
     return joined.drop(*[f"__k_{c}" for c in cols])
 
 
-def with_previous(
+def scan(
     df: DataFrame,
     keys: _Cols,
     order: Sequence[Column],
     bucket: Column,
-    carry: _Cols,
+    carry: _Cols = (),
+    sums: Mapping[str, tuple[Column, bool]] | None = None,
     prefix: str = "prev_",
 ) -> DataFrame:
-    """Add the previous row's ``carry`` columns within each key, in ``order``.
+    """One ordered pass within each key (the whole table when ``keys`` is empty).
+
+    Adds, for each row in ``order``:
 
-    ``order`` must be a total order within a key (include an id). The first
-    row of a key gets NULLs, and ``<prefix>exists`` is false for it.
+    * ``<prefix><c>`` for each ``carry`` column: the previous row's value, and
+      ``<prefix>exists``, false for the first row of a key;
+    * for each ``sums`` entry ``out: (value, strict)``: the inclusive running
+      sum of ``value`` (a ROWS frame). NULL values are skipped and a sum over
+      only NULLs is NULL; with ``strict`` the sum is NULL from the first NULL.
+
+    One window orders rows inside (key, bucket); the last row of each bucket
+    already holds that bucket's totals and its carry values, so those rows
+    are the bucket summary; one small window over the summaries per key gives
+    each bucket's offsets, which are joined back. ``order`` must be a total
+    order within a key for the results to be deterministic.
     """
     keys = list(keys)
     carry = list(carry)
+    sums = dict(sums or {})
     b = "__bucket"
     data = df.withColumn(b, bucket)
-    carry_struct = F.struct(*[F.col(c).alias(c) for c in carry])
+    for name, (value, _strict) in sums.items():
+        data = data.withColumn(f"__v_{name}", value)
     local = Window.partitionBy(*keys, b).orderBy(*order)
-    data = data.withColumn("__has_local", F.lag(F.lit(True)).over(local).isNotNull())
-    data = data.withColumn("__is_last", F.lead(F.lit(True)).over(local).isNull())
-    for c in carry:
-        data = data.withColumn(f"__local_{c}", F.lag(F.col(c)).over(local))
-
-    last_of_bucket = data.where(F.col("__is_last")).select(
-        *keys, b, carry_struct.alias("__last")
-    )
-    per_key = Window.partitionBy(*keys).orderBy(b)
-    prev_bucket = last_of_bucket.select(
-        *keys, b, F.lag(F.col("__last")).over(per_key).alias("__prev_last")
-    )
-    joined = _join_back(data, prev_bucket, [*keys, b])
-    out = joined.withColumn(
-        f"{prefix}exists", F.col("__has_local") | F.col("__prev_last").isNotNull()
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    data = data.withColumn("__has_local", F.lag(F.lit(True)).over(local).isNotNull()).withColumn(
+        "__is_last", F.lead(F.lit(True)).over(local).isNull()
     )
     for c in carry:
+        data = data.withColumn(f"__lag_{c}", F.lag(F.col(c)).over(local))
+    for name in sums:
+        v = F.col(f"__v_{name}")
+        data = (
+            data.withColumn(f"__s_{name}", F.sum(v).over(upto))
+            .withColumn(f"__n_{name}", F.count(v).over(upto))
+            .withColumn(f"__z_{name}", F.count_if(v.isNull()).over(upto))
+        )
+
+    last = data.where(F.col("__is_last"))
+    per_key = Window.orderBy(b) if not keys else Window.partitionBy(*keys).orderBy(b)
+    before = per_key.rowsBetween(Window.unboundedPreceding, -1)
+    summary_cols = [*keys, b]
+    if carry:
+        carried = F.struct(*[F.col(c).alias(c) for c in carry])
+        summary_cols.append(F.lag(carried).over(per_key).alias("__prev_last"))
+    for name in sums:
+        summary_cols += [
+            F.sum(f"__s_{name}").over(before).alias(f"__os_{name}"),
+            F.sum(f"__n_{name}").over(before).alias(f"__on_{name}"),
+            F.sum(f"__z_{name}").over(before).alias(f"__oz_{name}"),
+        ]
+    offsets = last.select(*summary_cols)
+    out = _join_back(data, offsets, [*keys, b])
+
+    helpers = [b, "__has_local", "__is_last"]
+    if carry:
         out = out.withColumn(
-            f"{prefix}{c}",
-            F.when(F.col("__has_local"), F.col(f"__local_{c}")).otherwise(
-                F.col("__prev_last")[c]
-            ),
+            f"{prefix}exists", F.col("__has_local") | F.col("__prev_last").isNotNull()
         )
-    return out.drop(
-        b, "__has_local", "__is_last", "__prev_last", *[f"__local_{c}" for c in carry]
-    )
+        for c in carry:
+            out = out.withColumn(
+                f"{prefix}{c}",
+                F.when(F.col("__has_local"), F.col(f"__lag_{c}")).otherwise(F.col("__prev_last")[c]),
+            )
+        helpers += ["__prev_last", *[f"__lag_{c}" for c in carry]]
+    for name, (_value, strict) in sums.items():
+        n = F.col(f"__n_{name}") + F.coalesce(F.col(f"__on_{name}"), F.lit(0))
+        total = F.when(
+            n > 0,
+            F.coalesce(F.col(f"__s_{name}"), F.lit(0)) + F.coalesce(F.col(f"__os_{name}"), F.lit(0)),
+        )
+        if strict:
+            nulls = F.col(f"__z_{name}") + F.coalesce(F.col(f"__oz_{name}"), F.lit(0))
+            total = F.when(nulls == 0, total)
+        out = out.withColumn(name, total)
+        helpers += [f"__{t}_{name}" for t in ("v", "s", "n", "z", "os", "on", "oz")]
+    return out.drop(*helpers)
+
+
+def with_previous(
+    df: DataFrame,
+    keys: _Cols,
+    order: Sequence[Column],
+    bucket: Column,
+    carry: _Cols,
+    prefix: str = "prev_",
+) -> DataFrame:
+    """Add the previous row's ``carry`` columns within each key, in ``order``;
+    the first row of a key gets NULLs and ``<prefix>exists`` false."""
+    return scan(df, keys, order, bucket, carry=carry, prefix=prefix)
 
 
 def running_sum(
@@ -99,50 +153,8 @@ def running_sum(
     out: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Inclusive running sum of ``value`` within each key, in ``order`` (a ROWS frame).
-
-    NULL values are skipped and a running sum over only NULLs is NULL; with
-    ``strict`` the sum is NULL from the first NULL value on.
-    """
-    keys = list(keys)
-    b = "__bucket"
-    data = df.withColumn(b, bucket).withColumn("__v", value)
-    local = (
-        Window.partitionBy(*keys, b)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    data = (
-        data.withColumn("__local_sum", F.sum("__v").over(local))
-        .withColumn("__local_n", F.count("__v").over(local))
-        .withColumn("__local_nulls", F.count_if(F.col("__v").isNull()).over(local))
-    )
-    totals = data.groupBy(*keys, b).agg(
-        F.sum("__v").alias("__bsum"),
-        F.count("__v").alias("__bn"),
-        F.count_if(F.col("__v").isNull()).alias("__bnulls"),
-    )
-    before = Window.partitionBy(*keys).orderBy(b).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *keys,
-        b,
-        F.sum("__bsum").over(before).alias("__off_sum"),
-        F.sum("__bn").over(before).alias("__off_n"),
-        F.sum("__bnulls").over(before).alias("__off_nulls"),
-    )
-    joined = _join_back(data, offsets, [*keys, b])
-    total_n = F.col("__local_n") + F.coalesce(F.col("__off_n"), F.lit(0))
-    total = F.when(
-        total_n > 0,
-        F.coalesce(F.col("__local_sum"), F.lit(0)) + F.coalesce(F.col("__off_sum"), F.lit(0)),
-    )
-    if strict:
-        nulls = F.col("__local_nulls") + F.coalesce(F.col("__off_nulls"), F.lit(0))
-        total = F.when(nulls == 0, total)
-    result = joined.withColumn(out, total)
-    return result.drop(
-        b, "__v", "__local_sum", "__local_n", "__local_nulls", "__off_sum", "__off_n", "__off_nulls"
-    )
+    """Inclusive running sum of ``value`` within each key, in ``order``."""
+    return scan(df, keys, order, bucket, sums={out: (value, strict)})
 
 
 def row_number(
@@ -150,20 +162,65 @@ def row_number(
 ) -> DataFrame:
     """1-based row number within each key (or over the whole table when ``keys``
     is empty), in ``order``, without a single-task window."""
+    numbered = scan(df, keys, order, bucket, sums={out: (F.lit(1).cast("long"), False)})
+    return numbered.withColumn(out, F.col(out).cast("long"))
+
+
+def session_number(
+    df: DataFrame,
+    keys: _Cols,
+    order: Sequence[Column],
+    time_col: str,
+    bucket: Column,
+    gap_hours: float,
+    out: str,
+) -> DataFrame:
+    """Number the sessions of each key: a session starts at the key's first row
+    and at every row more than ``gap_hours`` after the previous row.
+
+    One pass: inside (key, bucket) every row but the first knows whether it
+    starts a session; the first row's answer needs only the previous bucket's
+    last time, which the per-key scan over one summary row per bucket
+    supplies together with the number of sessions started before the bucket.
+    ``order`` must start with ``time_col`` and be total within a key.
+    """
     keys = list(keys)
     b = "__bucket"
+    t = F.col(time_col)
+    gap_us = F.lit(int(gap_hours * 3_600_000_000))
     data = df.withColumn(b, bucket)
     local = Window.partitionBy(*keys, b).orderBy(*order)
-    data = data.withColumn("__local_rn", F.row_number().over(local))
-    sizes = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__bcount"))
-    before_w = Window.orderBy(b) if not keys else Window.partitionBy(*keys).orderBy(b)
-    before_w = before_w.rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*keys, b, F.sum("__bcount").over(before_w).alias("__off"))
+    upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prev = F.lag(t).over(local)
+    data = data.withColumn(
+        "__f", F.when(prev.isNotNull() & (F.timestamp_diff("MICROSECOND", prev, t) > gap_us), 1).otherwise(0)
+    ).withColumn("__is_last", F.lead(F.lit(True)).over(local).isNull())
+    data = data.withColumn("__cum", F.sum("__f").over(upto)).withColumn(
+        "__first_t", F.first(t).over(upto)
+    )
+    last = data.where(F.col("__is_last")).select(
+        *keys, b, F.col("__first_t").alias("__bf"), t.alias("__bl"), F.col("__cum").alias("__bn")
+    )
+    per_key = Window.orderBy(b) if not keys else Window.partitionBy(*keys).orderBy(b)
+    prev_last = F.lag("__bl").over(per_key)
+    starts = last.withColumn(
+        "__first_flag",
+        F.when(
+            prev_last.isNull() | (F.timestamp_diff("MICROSECOND", prev_last, F.col("__bf")) > gap_us), 1
+        ).otherwise(0),
+    )
+    offsets = starts.select(
+        *keys, b, "__first_flag",
+        F.sum(F.col("__bn") + F.col("__first_flag"))
+        .over(per_key.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__off"),
+    )
     joined = _join_back(data, offsets, [*keys, b])
-    result = joined.withColumn(
-        out, (F.col("__local_rn") + F.coalesce(F.col("__off"), F.lit(0))).cast("long")
+    numbered = joined.withColumn(
+        out,
+        (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__first_flag") + F.col("__cum")).cast("long"),
     )
-    return result.drop(b, "__local_rn", "__off")
+    return numbered.drop(b, "__f", "__is_last", "__cum", "__first_t", "__first_flag", "__off")
 
 
 def rank_desc(df: DataFrame, keys: _Cols, value: str, out: str, average: bool = False) -> DataFrame:

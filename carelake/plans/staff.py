@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import date_lit, day_diff, hours_between, month_start
+from carelake.functions.dates import date_lit, day_diff, month_start
 from carelake.operators import ordered
 from carelake.operators.graph import bipartite_components
 from carelake.operators.relational import distinct_by
@@ -45,16 +45,9 @@ def staff_shift_sessions(care_events: DataFrame, gap_hours: float = 4) -> DataFr
     )
     order = [F.col("event_date").asc(), F.col("care_event_id").asc()]
     day = F.col("event_date").cast("date")
-    seq = ordered.with_previous(events, ["staff_id"], order, day, ["event_date"])
-    starts = seq.withColumn(
-        "__new",
-        F.when(
-            ~F.col("prev_exists")
-            | (hours_between(F.col("prev_event_date"), F.col("event_date")) > F.lit(float(gap_hours))),
-            1,
-        ).otherwise(0),
-    ).drop("prev_exists", "prev_event_date")
-    numbered = ordered.running_sum(starts, ["staff_id"], order, day, F.col("__new"), "__session")
+    numbered = ordered.session_number(
+        events, ["staff_id"], order, "event_date", day, gap_hours, "__session"
+    )
     return numbered.groupBy("staff_id", "__session").agg(
         F.min("event_date").alias("session_start"),
         F.max("event_date").alias("session_end"),

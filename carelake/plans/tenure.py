@@ -50,13 +50,13 @@ def _windows(residents: DataFrame, stay_col: str, average_rank: bool, strict_sum
     # The facility scans follow the admission order just computed, so rows
     # that tie on every column are taken in one consistent order throughout.
     by_number = [F.col("admission_order").asc()]
-    with_prev = ordered.with_previous(
-        ranked, ["facility_id"], by_number, _admission_day(), ["admission_date"], prefix="prev_"
-    ).withColumnRenamed("prev_admission_date", "prev_resident_admission_date").drop("prev_exists")
-    return ordered.running_sum(
-        with_prev, ["facility_id"], by_number, _admission_day(), sum_value,
-        "cumulative_resident_days", strict=strict_sum,
+    scanned = ordered.scan(
+        ranked, ["facility_id"], by_number, _admission_day(), carry=["admission_date"],
+        sums={"cumulative_resident_days": (sum_value, strict_sum)},
     )
+    return scanned.withColumnRenamed(
+        "prev_admission_date", "prev_resident_admission_date"
+    ).drop("prev_exists")
 
 
 def tenure_windows(residents: DataFrame, as_of=DEFAULT_AS_OF, k: int = 20) -> DataFrame:

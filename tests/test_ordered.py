@@ -77,3 +77,16 @@ def test_results_do_not_depend_on_partitioning(spark, rows):
     a = ordered.running_sum(rows, ["k"], _order(), F.col("day"), F.col("v"), "s")
     b = ordered.running_sum(rows.repartition(13, "id"), ["k"], _order(), F.col("day"), F.col("v"), "s")
     assert sorted(rows_of(a.select("id", "s"))) == sorted(rows_of(b.select("id", "s")))
+
+
+def test_session_number_matches_two_windows(spark, rows):
+    events = rows.withColumn("ts", F.timestamp_add("HOUR", F.col("day") * 3 + F.col("minute"),
+                                                   F.lit("2026-01-01 00:00:00").cast("timestamp_ntz")))
+    order = [F.col("ts").asc(), F.col("id").asc()]
+    got = ordered.session_number(events, ["k"], order, "ts", F.col("ts").cast("date"), 4, "s")
+    w = Window.partitionBy("k").orderBy(*order)
+    prev = F.lag("ts").over(w)
+    flagged = events.withColumn(
+        "f", F.when(prev.isNull() | (F.timestamp_diff("HOUR", prev, F.col("ts")) > 4), 1).otherwise(0))
+    want = flagged.select("id", F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
+    assert sorted(rows_of(got.select("id", "s"))) == sorted(rows_of(want))
