@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from carelake.plans import quality as q
 from tests.helpers import assert_same, duck
