@@ -18,6 +18,7 @@ from carelake.functions.dates import hours_between, month_start
 from carelake.functions.text import normalized
 from carelake.operators import ordered
 from carelake.operators.relational import distinct_by
+from carelake.operators.skew import broadcast_if_small
 from carelake.sources.tables import read_tables
 
 
@@ -114,7 +115,12 @@ def event_type_transitions(care_events: DataFrame) -> DataFrame:
 
 def duration_outliers(care_events: DataFrame, z: float = 3.0) -> DataFrame:
     """Events whose duration lies more than ``z`` sample standard deviations
-    from the mean duration of their normalised event type."""
+    from the mean duration of their normalised event type.
+
+    There are few event types, so joining on the type would put each type's
+    events in one task; the per-type statistics are broadcast instead, after
+    checking how many types there are.
+    """
     events = delivered_once(care_events, ["event_type", "duration_minutes"]).select(
         "care_event_id", normalized("event_type").alias("event_type"), "duration_minutes"
     ).where(F.col("event_type").isNotNull() & F.col("duration_minutes").isNotNull())
@@ -122,7 +128,7 @@ def duration_outliers(care_events: DataFrame, z: float = 3.0) -> DataFrame:
         F.avg("duration_minutes").alias("mean"), F.stddev_samp("duration_minutes").alias("sd")
     ).where(F.col("sd").isNotNull() & (F.col("sd") > 0))
     score = (F.col("duration_minutes") - F.col("mean")) / F.col("sd")
-    return events.join(stats, "event_type").select(
+    return events.join(broadcast_if_small(stats), "event_type").select(
         "care_event_id", "event_type", "duration_minutes", score.alias("z_score")
     ).where(F.abs(F.col("z_score")) > F.lit(float(z)))
 

@@ -8,7 +8,8 @@ table's NULLs and schema.
 Membership tests against the residents table use one row per resident:
 its set of facilities and its stays, aggregated before the join. A care
 event then joins exactly one small row, so the join neither multiplies the
-events nor needs a second aggregation.
+events nor needs a second aggregation. The joins spread the events of hot
+residents and staff members over many tasks (``skew_join``).
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from carelake.operators.profiling import (
     table_profile_all,
 )
 from carelake.operators.relational import distinct_by
+from carelake.operators.skew import skew_join
 from carelake.session import DEFAULT_AS_OF
 from carelake.sources import catalog
 from carelake.sources.provider import provider_records
@@ -48,7 +50,10 @@ def _reasons(*rules: tuple[str, F.Column]) -> F.Column:
 def flag_care_events(care_events: DataFrame, residents: DataFrame) -> DataFrame:
     """Distinct care events with the array of basic checks each one fails."""
     events = distinct_by(care_events, "care_event_id")
-    flagged = events.join(known_residents(residents), "resident_id", "left")
+    flagged = skew_join(
+        events, known_residents(residents), "resident_id", "left",
+        spread_by=F.col("care_event_id"), measure=care_events,
+    )
     known = F.col("facilities").isNotNull()
     reasons = _reasons(
         ("unknown_resident", ~known),
@@ -87,13 +92,16 @@ def quarantine_care_events(
 def orphan_care_events(care_events: DataFrame, residents: DataFrame) -> DataFrame:
     """Care-event rows (repeats kept) naming no known resident."""
     ids = residents.where(F.col("resident_id").isNotNull()).select("resident_id").distinct()
-    return care_events.join(ids, "resident_id", "left_anti").select(*care_events.columns)
+    return skew_join(care_events, ids, "resident_id", "left_anti").select(*care_events.columns)
 
 
 def facility_mismatch_events(care_events: DataFrame, residents: DataFrame) -> DataFrame:
     """Distinct events of known residents at a facility none of their rows names."""
     events = distinct_by(care_events, "care_event_id")
-    joined = events.join(known_residents(residents), "resident_id", "inner")
+    joined = skew_join(
+        events, known_residents(residents), "resident_id",
+        spread_by=F.col("care_event_id"), measure=care_events,
+    )
     return joined.where(~F.array_contains("facilities", F.col("facility_id"))).select(
         "care_event_id", "resident_id", F.col("facility_id").alias("event_facility_id"),
         "resident_facility_id", "event_date",
@@ -106,7 +114,9 @@ def staff_facility_mismatch(care_events: DataFrame, staff: DataFrame) -> DataFra
     members = distinct_by(staff, "staff_id").select(
         "staff_id", F.col("facility_id").alias("staff_facility_id")
     )
-    joined = events.join(members, "staff_id", "inner")
+    joined = skew_join(
+        events, members, "staff_id", spread_by=F.col("care_event_id"), measure=care_events
+    )
     return joined.where(F.col("facility_id") != F.col("staff_facility_id")).select(
         "care_event_id", "staff_id", F.col("facility_id").alias("event_facility_id"),
         "staff_facility_id", "event_date",
@@ -200,7 +210,9 @@ def events_outside_stay(
     stays = residents.where(F.col("resident_id").isNotNull()).groupBy("resident_id").agg(
         F.collect_set(F.struct(F.col("admission_date").alias("a"), end.alias("e"))).alias("stays")
     )
-    joined = events.join(stays, "resident_id", "inner")
+    joined = skew_join(
+        events, stays, "resident_id", spread_by=F.col("care_event_id"), measure=care_events
+    )
     inside = F.exists(
         "stays", lambda s: (s["a"] <= F.col("event_date")) & (F.col("event_date") < s["e"])
     )

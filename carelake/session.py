@@ -29,18 +29,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster names that folder; it must be a shared file system visible to
-    every executor. Raises when the session has none, so that no job falls
-    back to a machine-local folder.
+    every executor. A session that names none gets a folder under its
+    warehouse (also shared storage), never a machine-local temporary folder.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that cut lineage or keep "
-            "streaming progress need a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        configured = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured
 

@@ -90,3 +90,14 @@ def test_session_number_matches_two_windows(spark, rows):
         "f", F.when(prev.isNull() | (F.timestamp_diff("HOUR", prev, F.col("ts")) > 4), 1).otherwise(0))
     want = flagged.select("id", F.sum("f").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("s"))
     assert sorted(rows_of(got.select("id", "s"))) == sorted(rows_of(want))
+
+
+def test_skew_join_equals_plain_join(spark, rows):
+    from carelake.operators.skew import hot_keys, skew_join
+
+    small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 30)], "k bigint, name string")
+    assert 1 in hot_keys(rows, "k", 0.2)
+    for how in ("inner", "left", "left_anti", "left_semi"):
+        got = skew_join(rows, small, "k", how, spread_by=F.col("id"), share=0.2, salts=7)
+        want = rows.join(small, "k", how)
+        assert sorted(rows_of(got.select(*want.columns))) == sorted(rows_of(want)), how
