@@ -15,6 +15,7 @@ from carelake.functions.dates import date_lit, day_diff, month_start
 from carelake.operators import ordered
 from carelake.operators.graph import bipartite_components
 from carelake.operators.relational import distinct_by
+from carelake.operators.skew import skew_join
 from carelake.session import DEFAULT_AS_OF
 from carelake.sources.tables import read_tables
 
@@ -96,9 +97,10 @@ def assign_staff(care_events: DataFrame, staff: DataFrame) -> DataFrame:
         "__slot", (F.row_number().over(Window.partitionBy("facility_id").orderBy("staff_id")) - 1).cast("long")
     )
     sizes = numbered.groupBy("facility_id").agg(F.count(F.lit(1)).alias("__m"))
-    events = care_events.select(
-        "care_event_id", "resident_id", "facility_id", "event_date", "event_type"
-    ).join(sizes, "facility_id", "left").withColumn(
+    events = skew_join(
+        care_events.select("care_event_id", "resident_id", "facility_id", "event_date", "event_type"),
+        sizes, "facility_id", "left", spread_by=F.col("care_event_id"), measure=care_events,
+    ).withColumn(
         "__slot", F.when(F.col("__m").isNotNull(), F.pmod(F.col("care_event_id"), F.col("__m")))
     )
     joined = events.join(numbered, ["facility_id", "__slot"], "left")

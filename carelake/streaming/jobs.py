@@ -34,6 +34,27 @@ from carelake.sources import catalog
 from carelake.sources.schemas import BILLING, CARE_EVENTS
 
 
+_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _start_with_rocksdb(writer):
+    """Start a stateful query with the RocksDB state store, which keeps state
+    on local disk of the executors with incremental checkpoints, instead of
+    holding all state in executor memory. The choice is recorded in the
+    query's checkpoint, so restarts keep it."""
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get(_STATE_PROVIDER, None)
+    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+    try:
+        return writer.start()
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_PROVIDER)
+        else:
+            spark.conf.set(_STATE_PROVIDER, previous)
+
+
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet extracts at ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
@@ -144,8 +165,8 @@ def facility_hourly_counts(
         .foreachBatch(lambda df, _id: _replace_windows(df, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start_with_rocksdb(query)
     query.awaitTermination()
     return spark.table(table).select(
         "facility_id", "window_start", "window_end", "events", "care_minutes"
@@ -198,8 +219,8 @@ def first_overdue_alerts(
         .foreachBatch(lambda df, _id: _append_alerts(df, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    query = _start_with_rocksdb(query)
     query.awaitTermination()
     return spark.table(table)
 
