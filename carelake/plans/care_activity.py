@@ -36,11 +36,11 @@ def care_minutes_daily(care_events: DataFrame) -> DataFrame:
     of distinct normalised event types."""
     events = delivered_once(
         care_events, ["resident_id", "facility_id", "event_date", "event_type", "duration_minutes"]
-    )
+    ).withColumn("__type", normalized("event_type"))
     return events.groupBy("resident_id", "facility_id", _event_day().alias("event_day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum("duration_minutes").alias("care_minutes"),
-        F.count_distinct(normalized("event_type")).alias("event_types"),
+        F.count_distinct("__type").alias("event_types"),
     )
 
 
@@ -169,7 +169,9 @@ def late_arrivals(
     row per range.
     """
     events = delivered_once(care_events, ["event_date"])
-    bucket = ordered.id_buckets(events, "care_event_id", rows_per_bucket)
+    # Bucket widths only need the id range and an approximate row count, so
+    # they are sized on the extract itself rather than on the deduplicated rows.
+    bucket = ordered.id_buckets(care_events, "care_event_id", rows_per_bucket)
     seen = ordered.exclusive_prefix_max(
         events, [F.col("care_event_id").asc()], bucket, "event_date", "seen_before"
     )
