@@ -19,9 +19,11 @@ resumes from its last committed batch.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -211,6 +213,9 @@ def first_overdue_alerts(
     bills = read_stream(spark, source, BILLING, files_per_batch).where(
         status_key("payment_status") == "overdue"
     ).select("resident_id", "billing_id", "billing_month", "total_charge")
+    # The per-resident function runs in Python workers; ship it by value so
+    # the workers need not have this package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     alerts = bills.groupBy("resident_id").applyInPandasWithState(
         _first_alert, _ALERT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
     )
