@@ -147,11 +147,17 @@ def revenue_by_care_load_quartile(care_events: DataFrame, billing: DataFrame) ->
     )
     both = load.join(billed, "resident_id", "inner")
     n = both.count()
+    # Buckets follow the order: by load, then by blocks of resident ids, so
+    # that many residents with the same load do not share one task.
+    bucket = F.struct(
+        (-F.col("care_events")).alias("load"),
+        F.floor(F.col("resident_id") / F.lit(100_000)).alias("block"),
+    )
     numbered = ordered.row_number(
         both,
         [],
         [F.col("care_events").desc(), F.col("resident_id").asc()],
-        -F.col("care_events"),
+        bucket,
         "__pos",
     )
     size, rem = divmod(n, 4)
