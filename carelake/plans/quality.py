@@ -132,8 +132,9 @@ def duplicate_care_events(care_events: DataFrame) -> DataFrame:
 
 # Layout of the clean care-events table: files are grouped by blocks of
 # ids, so that merging a batch of new events reads only the blocks it
-# touches (partition pruning on the block column).
-ID_BLOCK = 1_000_000
+# touches (partition pruning on the block column). Blocks are wide enough
+# to keep the number of partitions in the thousands at the largest scale.
+ID_BLOCK = 100_000_000
 
 
 def with_id_block(df: DataFrame) -> DataFrame:

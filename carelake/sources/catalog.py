@@ -79,7 +79,7 @@ def publish_view(spark: SparkSession, qualified: str, select_sql: str) -> None:
 
 
 def upsert_by_key(
-    df: DataFrame, qualified: str, key: str, block: str = "key_block", width: int = 1_000_000
+    df: DataFrame, qualified: str, key: str, block: str = "key_block", width: int = 100_000_000
 ) -> None:
     """Merge ``df`` (one row per ``key``) into a table keyed by ``key``.
 
