@@ -48,3 +48,19 @@ def test_first_overdue_alert_once_per_resident(spark, sf01, scratch):
     checkpoint = tempfile.mkdtemp(dir=scratch)
     out = s.first_overdue_alerts(spark, s.extract_glob(sf01, "billing"), "gold.alerts_test", checkpoint)
     assert_same(out, sf01, s.FIRST_OVERDUE_ALERT_SQL)
+
+
+def test_hourly_counts_survive_restart_and_late_files(spark, sf01, scratch):
+    landing = tempfile.mkdtemp(dir=scratch)
+    checkpoint = tempfile.mkdtemp(dir=scratch)
+    events = spark.read.parquet(os.path.join(sf01, "care_events.parquet"))
+    # Arrival files cut by event date, the newest first, so later files carry old hours.
+    slotted = events.withColumn("__slot", (F.lit(3) - F.year("event_date") % 4).cast("int") % 4)
+    _land(slotted.where(F.col("__slot") < 2), landing, "care_events", 2, 0)
+    table = "gold.hourly_restart_test"
+    s.facility_hourly_counts(spark, s.extract_glob(landing, "care_events"), table, checkpoint, 1)
+    _land(slotted.where(F.col("__slot") >= 2).withColumn("__slot", F.col("__slot") - 2),
+          landing, "care_events", 2, 2)
+    _land(slotted.where(F.col("__slot") == 1).withColumn("__slot", F.lit(0)), landing, "care_events", 1, 4)
+    out = s.facility_hourly_counts(spark, s.extract_glob(landing, "care_events"), table, checkpoint, 1)
+    assert_same(out, sf01, s.STREAM_FACILITY_HOURLY_COUNTS_SQL)
