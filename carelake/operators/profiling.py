@@ -1,7 +1,7 @@
 """Data-quality profiles as tables.
 
 Each profile is one aggregate per table (a single scan with partial
-aggregation in every task), turned into rows with ``unpivot``; nothing but
+aggregation in every task), turned into rows with ``inline``; nothing but
 the per-table counts reaches the driver.
 """
 
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -106,6 +106,6 @@ def require_rows(df: DataFrame, what: str) -> None:
         raise EmptyInputError(f"{what}: no rows")
 
 
-def non_empty_check(spark: SparkSession, df: DataFrame) -> DataFrame:
+def non_empty_check(df: DataFrame) -> DataFrame:
     """The gate as a one-row table: has_rows."""
     return df.agg((F.count(F.lit(1)) > 0).alias("has_rows"))

@@ -65,3 +65,13 @@ def test_sparse_columns_job_covers_provider_records(spark, sf01):
     rows = q.sparse_columns_job(spark, sf01).collect()
     assert all(r["null_rate"] > 0.9 for r in rows)
     assert ("provider_records", "footnote") in {(r["table_name"], r["column_name"]) for r in rows}
+
+
+def test_non_empty_gate(spark):
+    from carelake.operators.profiling import EmptyInputError, non_empty_check, require_rows
+
+    empty = spark.createDataFrame([], "a bigint")
+    assert non_empty_check(empty).first()["has_rows"] is False
+    with pytest.raises(EmptyInputError):
+        require_rows(empty, "test input")
+    require_rows(spark.createDataFrame([(1,)], "a bigint"), "test input")
