@@ -253,6 +253,50 @@ def staff_ratio_by_facility(
     )
 
 
+def facility_month_scorecard(
+    care_events: DataFrame,
+    residents: DataFrame,
+    billing: DataFrame,
+    facilities: DataFrame,
+    start=DEFAULT_HISTORY_START,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Per facility and month: occupancy, billed revenue and care delivered,
+    each also per occupied resident-day.
+
+    Built from the monthly occupancy, the billed amounts of distinct bills
+    and the minutes of distinct care events; every input is reduced to one
+    row per facility and month before the joins.
+    """
+    occupancy = occupancy_monthly(residents, facilities, start, as_of).select(
+        "facility_id", "month", "resident_days", "occupancy_rate"
+    )
+    billed = distinct_by(billing, "billing_id", ["facility_id", "billing_month", "total_charge"]).groupBy(
+        "facility_id", F.col("billing_month").cast("date").alias("month")
+    ).agg(F.sum("total_charge").alias("billed"))
+    care = distinct_by(care_events, "care_event_id", ["facility_id", "event_date", "duration_minutes"]).groupBy(
+        "facility_id", month_start("event_date").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("care_events"),
+        F.sum("duration_minutes").alias("care_minutes"),
+    )
+    joined = occupancy.join(billed, ["facility_id", "month"], "left").join(
+        care, ["facility_id", "month"], "left"
+    )
+    billed0 = F.coalesce(F.col("billed"), F.lit(0)).cast("long")
+    events0 = F.coalesce(F.col("care_events"), F.lit(0)).cast("long")
+    minutes0 = F.coalesce(F.col("care_minutes"), F.lit(0)).cast("long")
+    def per_day(c: F.Column) -> F.Column:
+        return F.when(F.col("resident_days") != 0, c / F.col("resident_days"))
+
+    return joined.select(
+        "facility_id", "month", "resident_days", "occupancy_rate",
+        billed0.alias("billed"), events0.alias("care_events"), minutes0.alias("care_minutes"),
+        per_day(billed0).alias("revenue_per_resident_day"),
+        per_day(minutes0).alias("care_minutes_per_resident_day"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -302,6 +346,11 @@ def capacity_check_job(spark, source_dir):
     return capacity_check(t["residents"], t["facilities"])
 
 
+def facility_month_scorecard_job(spark, source_dir):
+    t = _t(spark, source_dir, "care_events", "residents", "billing", "facilities")
+    return facility_month_scorecard(t["care_events"], t["residents"], t["billing"], t["facilities"])
+
+
 def staff_ratio_by_facility_job(spark, source_dir):
     t = _t(spark, source_dir, "staff", "residents", "facilities")
     return staff_ratio_by_facility(t["staff"], t["residents"], t["facilities"])
@@ -426,3 +475,22 @@ SELECT f.facility_id, COALESCE(s.care_staff, 0) AS care_staff,
             THEN COALESCE(n.current_residents, 0) / s.care_staff END AS residents_per_care_staff
 FROM facilities f LEFT JOIN s USING (facility_id) LEFT JOIN n USING (facility_id)
 """
+
+FACILITY_MONTH_SCORECARD_SQL = f"""
+WITH o AS ({OCCUPANCY_MONTHLY_SQL}),
+b AS (SELECT facility_id, CAST(billing_month AS DATE) AS month, SUM(total_charge) AS billed
+      FROM (SELECT DISTINCT ON (billing_id) * FROM billing) x GROUP BY 1, 2),
+c AS (SELECT facility_id, CAST(date_trunc('month', event_date) AS DATE) AS month,
+             COUNT(*) AS care_events, SUM(duration_minutes) AS care_minutes
+      FROM (SELECT DISTINCT ON (care_event_id) * FROM care_events) x GROUP BY 1, 2)
+SELECT o.facility_id, o.month, o.resident_days, o.occupancy_rate,
+  CAST(COALESCE(b.billed, 0) AS BIGINT) AS billed,
+  CAST(COALESCE(c.care_events, 0) AS BIGINT) AS care_events,
+  CAST(COALESCE(c.care_minutes, 0) AS BIGINT) AS care_minutes,
+  CASE WHEN o.resident_days <> 0 THEN COALESCE(b.billed, 0) / o.resident_days END
+    AS revenue_per_resident_day,
+  CASE WHEN o.resident_days <> 0 THEN COALESCE(c.care_minutes, 0) / o.resident_days END
+    AS care_minutes_per_resident_day
+FROM o LEFT JOIN b ON o.facility_id = b.facility_id AND o.month = b.month
+LEFT JOIN c ON o.facility_id = c.facility_id AND o.month = c.month
+"""

@@ -27,6 +27,7 @@ from tests.helpers import assert_same, duck
         (c.resident_roster_job, c.RESIDENT_ROSTER_SQL),
         (c.capacity_check_job, c.CAPACITY_CHECK_SQL),
         (c.staff_ratio_by_facility_job, c.STAFF_RATIO_BY_FACILITY_SQL),
+        (c.facility_month_scorecard_job, c.FACILITY_MONTH_SCORECARD_SQL),
         (s.staff_workload_daily_job, s.STAFF_WORKLOAD_DAILY_SQL),
         (s.staff_shift_sessions_job, s.STAFF_SHIFT_SESSIONS_SQL),
         (s.staff_continuity_job, s.STAFF_CONTINUITY_SQL),
