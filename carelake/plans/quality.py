@@ -237,10 +237,13 @@ def sparse_columns(
     tables: dict[str, DataFrame], provider_pages: DataFrame | None = None, threshold: float = 0.9
 ) -> DataFrame:
     """Columns whose NULL rate is strictly above ``threshold``, over the
-    operational tables and, if given, the provider-directory records."""
+    operational tables and, if given, the provider-directory records (every
+    record of every distinct page)."""
     frames = dict(tables)
     if provider_pages is not None:
-        frames["provider_records"] = provider_records(provider_pages).drop("record_index")
+        frames["provider_records"] = provider_records(
+            provider_pages, follow_paging=False
+        ).drop("record_index")
     return sparse_columns_of(null_profile_all(frames), threshold)
 
 

@@ -68,13 +68,18 @@ def readable_pages(pages: DataFrame) -> DataFrame:
     return parsed.where((F.col("page_offset") >= 0) & (F.col("page_offset") < F.lit(stop)))
 
 
-def provider_records(pages: DataFrame, limit: int = 0, keys: list[str] | None = None) -> DataFrame:
+def provider_records(
+    pages: DataFrame, limit: int = 0, keys: list[str] | None = None, follow_paging: bool = True
+) -> DataFrame:
     """One row per record in offset then array order, keys as string columns.
 
-    Record positions are ``page_offset + position in page``: every page before
-    the last read one is full, so this equals the number of records before.
+    With ``follow_paging`` only the pages a sequential reader would consume
+    are read (see ``readable_pages``); without it, every record of every
+    distinct page. Record positions are ``page_offset + position in page``:
+    every page before the last read one is full, so this equals the number
+    of records before.
     """
-    readable = readable_pages(pages)
+    readable = readable_pages(pages) if follow_paging else _with_records(unique_pages(pages))
     records = readable.select(
         "page_offset", F.posexplode("records").alias("pos", "record")
     ).withColumn("record_index", F.col("page_offset") + F.col("pos"))

@@ -75,3 +75,26 @@ def test_non_empty_gate(spark):
     with pytest.raises(EmptyInputError):
         require_rows(empty, "test input")
     require_rows(spark.createDataFrame([(1,)], "a bigint"), "test input")
+
+
+def test_sparse_columns_match_brute_force(spark, sf01):
+    import json
+
+    from carelake.sources.schemas import OPERATIONAL, PROVIDER_RECORD_FIELDS
+
+    expected = {}
+    for table, schema in OPERATIONAL.items():
+        for col in schema.names:
+            _, rows = duck(sf01, f"SELECT COUNT(*), COUNT(*) - COUNT({col}) FROM {table}")
+            n, nulls = rows[0]
+            if n and nulls / n > 0.9:
+                expected[(table, col)] = nulls / n
+    _, pages = duck(sf01, "SELECT DISTINCT ON (page_offset) body FROM provider_pages")
+    records = [r for (body,) in pages for r in json.loads(body)]
+    for col in PROVIDER_RECORD_FIELDS:
+        nulls = sum(1 for r in records if r.get(col) is None)
+        if records and nulls / len(records) > 0.9:
+            expected[("provider_records", col)] = nulls / len(records)
+    got = {(r[0], r[1]): r[2] for r in q.sparse_columns_job(spark, sf01).collect()}
+    assert got.keys() == expected.keys()
+    assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
