@@ -36,11 +36,17 @@ def care_minutes_daily(care_events: DataFrame) -> DataFrame:
     of distinct normalised event types."""
     events = delivered_once(
         care_events, ["resident_id", "facility_id", "event_date", "event_type", "duration_minutes"]
-    ).withColumn("__type", normalized("event_type"))
-    return events.groupBy("resident_id", "facility_id", _event_day().alias("event_day")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("duration_minutes").alias("care_minutes"),
-        F.count_distinct("__type").alias("event_types"),
+    )
+    # Two plain aggregates instead of a distinct aggregate: first per type,
+    # then per day, counting the non-NULL types.
+    per_type = events.groupBy(
+        "resident_id", "facility_id", _event_day().alias("event_day"),
+        normalized("event_type").alias("__type"),
+    ).agg(F.count(F.lit(1)).alias("__n"), F.sum("duration_minutes").alias("__m"))
+    return per_type.groupBy("resident_id", "facility_id", "event_day").agg(
+        F.sum("__n").cast("long").alias("events"),
+        F.sum("__m").cast("long").alias("care_minutes"),
+        F.count("__type").alias("event_types"),
     )
 
 
@@ -136,25 +142,33 @@ def duration_outliers(care_events: DataFrame, z: float = 3.0) -> DataFrame:
 def resident_care_span(care_events: DataFrame) -> DataFrame:
     """Per resident: first and last event, events, active days and events per
     active day."""
-    return delivered_once(care_events, ["resident_id", "event_date"]).groupBy("resident_id").agg(
-        F.min("event_date").alias("first_event"),
-        F.max("event_date").alias("last_event"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct(_event_day()).alias("active_days"),
+    per_day = delivered_once(care_events, ["resident_id", "event_date"]).groupBy(
+        "resident_id", _event_day().alias("__day")
+    ).agg(
+        F.min("event_date").alias("__first"),
+        F.max("event_date").alias("__last"),
+        F.count(F.lit(1)).alias("__n"),
+    )
+    return per_day.groupBy("resident_id").agg(
+        F.min("__first").alias("first_event"),
+        F.max("__last").alias("last_event"),
+        F.sum("__n").cast("long").alias("events"),
+        F.count("__day").alias("active_days"),
     ).withColumn("events_per_active_day", F.col("events") / F.col("active_days"))
 
 
 def care_load_by_facility_month(care_events: DataFrame) -> DataFrame:
     """Per facility and month: events, minutes, residents served and events per
     resident."""
-    return delivered_once(
+    per_resident = delivered_once(
         care_events, ["facility_id", "event_date", "duration_minutes", "resident_id"]
     ).groupBy(
-        "facility_id", month_start("event_date").alias("month")
-    ).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("duration_minutes").alias("care_minutes"),
-        F.count_distinct("resident_id").alias("residents"),
+        "facility_id", month_start("event_date").alias("month"), "resident_id"
+    ).agg(F.count(F.lit(1)).alias("__n"), F.sum("duration_minutes").alias("__m"))
+    return per_resident.groupBy("facility_id", "month").agg(
+        F.sum("__n").cast("long").alias("events"),
+        F.sum("__m").cast("long").alias("care_minutes"),
+        F.count("resident_id").alias("residents"),
     ).withColumn("events_per_resident", F.col("events") / F.col("residents"))
 
 

@@ -29,12 +29,13 @@ def _staffed_events(care_events: DataFrame) -> DataFrame:
 
 def staff_workload_daily(care_events: DataFrame) -> DataFrame:
     """Per staff member and day: events, minutes and distinct residents served."""
-    return _staffed_events(care_events).groupBy(
-        "staff_id", F.col("event_date").cast("date").alias("work_day")
-    ).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.sum("duration_minutes").alias("care_minutes"),
-        F.count_distinct("resident_id").alias("residents"),
+    per_resident = _staffed_events(care_events).groupBy(
+        "staff_id", F.col("event_date").cast("date").alias("work_day"), "resident_id"
+    ).agg(F.count(F.lit(1)).alias("__n"), F.sum("duration_minutes").alias("__m"))
+    return per_resident.groupBy("staff_id", "work_day").agg(
+        F.sum("__n").cast("long").alias("events"),
+        F.sum("__m").cast("long").alias("care_minutes"),
+        F.count("resident_id").alias("residents"),
     )
 
 
@@ -49,12 +50,18 @@ def staff_shift_sessions(care_events: DataFrame, gap_hours: float = 4) -> DataFr
     numbered = ordered.session_number(
         events, ["staff_id"], order, "event_date", day, gap_hours, "__session"
     )
-    return numbered.groupBy("staff_id", "__session").agg(
-        F.min("event_date").alias("session_start"),
-        F.max("event_date").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.sum("duration_minutes").alias("care_minutes"),
-        F.count_distinct("resident_id").alias("residents"),
+    per_resident = numbered.groupBy("staff_id", "__session", "resident_id").agg(
+        F.min("event_date").alias("__first"),
+        F.max("event_date").alias("__last"),
+        F.count(F.lit(1)).alias("__n"),
+        F.sum("duration_minutes").alias("__m"),
+    )
+    return per_resident.groupBy("staff_id", "__session").agg(
+        F.min("__first").alias("session_start"),
+        F.max("__last").alias("session_end"),
+        F.sum("__n").cast("long").alias("events"),
+        F.sum("__m").cast("long").alias("care_minutes"),
+        F.count("resident_id").alias("residents"),
     ).drop("__session")
 
 
