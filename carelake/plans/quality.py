@@ -156,9 +156,10 @@ def resident_key_conflicts(residents: DataFrame) -> DataFrame:
     """Resident ids with at least two distinct rows (all ten columns compared,
     NULL equal to NULL)."""
     rows = residents.where(F.col("resident_id").isNotNull())
-    whole = F.struct(*[F.col(c) for c in residents.columns])
-    return rows.groupBy("resident_id").agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct(whole).alias("version_count")
+    # One group per distinct row (grouping treats NULLs as equal), then per id.
+    versions = rows.groupBy(*residents.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return versions.groupBy("resident_id").agg(
+        F.sum("__n").cast("long").alias("row_count"), F.count(F.lit(1)).alias("version_count")
     ).where(F.col("version_count") >= 2)
 
 
