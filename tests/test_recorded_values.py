@@ -124,3 +124,20 @@ def test_silver_residents_names_and_ids(spark):
     residents = _residents(spark, [(1, 1, "Ann", None, "2026-01-01", None), (None, 1, "Bo", "C", "2026-01-01", None)])
     rows = w.stg_residents(residents, "2026-04-01").collect()
     assert len(rows) == 1 and rows[0]["full_name"] is None and rows[0]["length_of_stay_days"] == 90
+
+
+def test_assign_staff_by_id_modulo_and_null_without_staff(spark):
+    from carelake.plans.staff import assign_staff
+    from carelake.sources.schemas import STAFF
+
+    staff = spark.createDataFrame(
+        [(9, 1, "s", "x", "RN", None), (5, 1, "s", "y", "CNA", None), (7, 1, "s", "z", "LPN", None),
+         (5, 1, "s", "y", "CNA", None)],
+        STAFF,
+    )
+    events = _events(spark, {(1, 1): 6, (1, 2): 2})
+    got = {r["care_event_id"]: r["assigned_staff_id"] for r in assign_staff(events, staff).collect()}
+    roster = [5, 7, 9]
+    for row in events.collect():
+        want = roster[row["care_event_id"] % 3] if row["facility_id"] == 1 else None
+        assert got[row["care_event_id"]] == want
