@@ -227,8 +227,11 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, comp
     single = fetched.where("single").select("key", "id", "tag", "first", "asked", "text")
     counted = single.groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
     counted = single.join(counted.where("n > 1"), ["key", "text"]).where("id > least" if earlier_only else "asked")
-    spans = settled.union(compared).union(counted.select("id", "tag", "first", F.col("first").alias("last")))
-    spans = spans.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    # Each kind is gathered by text on its own, so that Spark can split a crowded key of its join.
+    of_text = lambda df: df.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    single_spans = counted.select("id", "tag", "first", F.col("first").alias("last"))
+    spans = of_text(settled).union(of_text(compared)).union(of_text(single_spans))
+    spans = spans.groupBy("id", "tag").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return keyed.join(spans, ["id", "tag"], "left").select("id", "tag", "text", "spans")
 
 
