@@ -15,13 +15,17 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from hashlib import blake2b
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from xxhash import xxh3_64_intdigest
 
+from carelake.llm.documents import slices, texts_of
+
 LONG = 16
 SECTION = 8
 SHORT = 64
@@ -99,21 +103,30 @@ def edited_paragraphs(old: str, new: str) -> list[int]:
     return edited
 
 
-def fingerprint_of(text: Column | str) -> Column:
-    """Fingerprint of a text column; NULL counts as the empty text."""
-
-    @pandas_udf("string")
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint(t or "") for t in texts])
+def with_fingerprints(docs: DataFrame, versions: tuple[str, ...] = ()) -> DataFrame:
+    """``docs`` with ``fingerprint`` of ``text``, and for each other version ``v`` of the text
+    (a string column) ``v_fingerprint`` and ``v_likeness``, how like the text it is (0 to 1).
 
-    return run(text)
+    The texts themselves are left out, other columns carried along; one named like
+    a new column is replaced by it. NULL counts as the empty text.
+    """
+    added = {"fingerprint": "string"}
+    for version in versions:
+        added |= {f"{version}_fingerprint": "string", f"{version}_likeness": "double"}
+    carried = [f for f in docs.schema if f.name not in ("text", *versions, *added)]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            columns = [batch.column(f.name) for f in carried]
+            own = [fingerprint(t) for t in texts_of(batch)]
+            columns.append(pa.array(own, pa.string()))
+            for version in versions:
+                other = [fingerprint(t) for t in texts_of(batch, version)]
+                columns += [pa.array(other, pa.string()), pa.array(map(likeness, own, other), pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[*(f.name for f in carried), *added])
 
-def likeness_of(a: Column | str, b: Column | str) -> Column:
-    """Likeness (0 to 1) of two fingerprint columns."""
+    schema = StructType([*carried, *(StructField(name, _TYPES[kind]) for name, kind in added.items())])
+    return docs.select(*[F.col(f"`{f.name}`") for f in carried], "text", *versions).mapInArrow(run, schema)
 
-    @pandas_udf("double")
-    def run(left: pd.Series, right: pd.Series) -> pd.Series:
-        return pd.Series([likeness(x, y) for x, y in zip(left, right, strict=True)], dtype=float)
 
-    return run(a, b)
+_TYPES = {"string": StringType(), "double": DoubleType()}
