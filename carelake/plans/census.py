@@ -63,13 +63,11 @@ def daily_census(
     """Residents in house per facility and day from ``start`` through the day
     before ``as_of`` (zero days included), with occupancy against beds."""
     first, stop = date_lit(start), date_lit(as_of)
-    stays = merged_stays(residents, as_of)
+    stays = merged_stays(residents, as_of).where(F.col("end_day") > first)
     deltas = stays.select(
         "facility_id", F.greatest(F.col("start_day"), first).alias("day"), F.lit(1).alias("d")
     ).union(
-        stays.select("facility_id", F.col("end_day").alias("day"), F.lit(-1).alias("d")).where(
-            F.col("end_day") > first
-        )
+        stays.select("facility_id", F.col("end_day").alias("day"), F.lit(-1).alias("d"))
     ).where(F.col("day") < stop).groupBy("facility_id", "day").agg(F.sum("d").alias("delta"))
     sites = distinct_by(facilities, "facility_id").select("facility_id", "beds_total")
     days = sites.select(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,8 +30,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     The cluster names that folder; it must be a shared file system visible to
-    every executor. A session that names none gets a folder under its
-    warehouse (also shared storage), never a machine-local temporary folder.
+    every executor. A session that names none gets a folder under its warehouse,
+    which is only right where the warehouse is shared or Spark runs on one machine.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -63,3 +64,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     """
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_folder(spark: SparkSession, *names: str) -> str:
+    """A folder for ``names`` that is the same in every session with the same shared folder.
+
+    Streams keep their progress there, so that a restart resumes, and exports
+    replace those of the run before.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    base = configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    return "/".join([base.rstrip("/"), *(re.sub(r"[^A-Za-z0-9._-]+", "_", n) for n in names)])

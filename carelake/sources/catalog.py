@@ -61,6 +61,13 @@ def replace_table(
     writer.saveAsTable(qualified)
 
 
+def current_table(spark: SparkSession, qualified: str) -> DataFrame:
+    """The table with all files that it has now. A session lists a table's files
+    once, and streams write to it from sessions of their own."""
+    spark.catalog.refreshTable(qualified)
+    return spark.table(qualified)
+
+
 def append_table(df: DataFrame, qualified: str, partition_by: list[str] | None = None) -> None:
     """Append ``df`` to a table, creating it on first use."""
     spark = df.sparkSession

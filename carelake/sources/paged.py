@@ -46,7 +46,7 @@ class PageFetchError(RuntimeError):
 
 def page_query(dataset: str, limit: int, offset: int) -> str:
     """The request text of one page."""
-    return f"SELECT * FROM {dataset} LIMIT {limit} OFFSET {offset}"
+    return f"[SELECT * FROM {dataset}][LIMIT {limit} OFFSET {offset}]"
 
 
 def fetch_page(options: dict, size: int, offset: int) -> list[dict]:

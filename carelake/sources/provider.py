@@ -33,13 +33,20 @@ def unique_pages(pages: DataFrame) -> DataFrame:
 
 
 def _with_records(pages: DataFrame) -> DataFrame:
-    return pages.withColumn("records", F.from_json(F.col("body"), _RECORDS)).withColumn(
+    records = F.from_json(F.col("body"), _RECORDS)
+    unreadable = records.isNull() & (F.length(F.trim("body")) > 0)
+    failed = F.raise_error(F.concat(F.lit("unreadable provider page at offset "), F.col("page_offset").cast("string")))
+    return pages.withColumn("records", F.when(unreadable, failed.cast(_RECORDS)).otherwise(records)).withColumn(
         "n_records", F.coalesce(F.size("records"), F.lit(0))
     )
 
 
 def readable_pages(pages: DataFrame) -> DataFrame:
-    """The pages a sequential reader would consume, with their parsed records."""
+    """The pages a sequential reader would consume, with their parsed records.
+
+    A page with a body that is no JSON array fails the reading; only an empty
+    array or body ends it.
+    """
     parsed = _with_records(unique_pages(pages))
     index = parsed.select("page_offset", "page_size", "n_records")
     nxt = index.select(F.col("page_offset").alias("next_offset"), F.lit(True).alias("has_next"))

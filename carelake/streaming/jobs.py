@@ -31,7 +31,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carelake.functions.text import status_key
 from carelake.plans.quality import with_id_block
-from carelake.session import reliable_checkpoint, run_folder
+from carelake.session import lasting_folder, reliable_checkpoint
 from carelake.sources import catalog
 from carelake.sources.schemas import BILLING, CARE_EVENTS
 
@@ -79,11 +79,11 @@ def merge_new_events(batch: DataFrame, table: str) -> None:
     blocks = _blocks_of(events)
     if not blocks:
         return
-    present = spark.table(table).where(F.col("id_block").isin(blocks)).select(
+    present = catalog.current_table(spark, table).where(F.col("id_block").isin(blocks)).select(
         "id_block", "care_event_id"
     )
     fresh = events.join(present, ["id_block", "care_event_id"], "left_anti")
-    fresh.select(*spark.table(table).columns).write.insertInto(table)
+    fresh.select(*catalog.current_table(spark, table).columns).write.insertInto(table)
 
 
 def load_care_events(
@@ -95,7 +95,7 @@ def load_care_events(
 ) -> DataFrame:
     """Run the stream load until the available input is consumed; return the table."""
     catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or run_folder(spark, "stream-care-events")
+    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
     stream = read_stream(spark, source, CARE_EVENTS, files_per_batch)
     query = (
         stream.writeStream.foreachBatch(lambda df, _id: merge_new_events(df, table))
@@ -104,7 +104,7 @@ def load_care_events(
         .start()
     )
     query.awaitTermination()
-    return spark.table(table).select(*CARE_EVENTS.names)
+    return catalog.current_table(spark, table).select(*CARE_EVENTS.names)
 
 
 _HOURLY = T.StructType(
@@ -128,7 +128,7 @@ def _replace_windows(updated: DataFrame, table: str) -> None:
     days = [r[0] for r in rows.select("window_day").distinct().collect()]
     if not days:
         return
-    kept = spark.table(table).where(F.col("window_day").isin(days)).join(
+    kept = catalog.current_table(spark, table).where(F.col("window_day").isin(days)).join(
         rows.select("facility_id", "window_start"), ["facility_id", "window_start"], "left_anti"
     )
     merged = reliable_checkpoint(kept.select(*_HOURLY.names).unionByName(rows.select(*_HOURLY.names)))
@@ -149,7 +149,7 @@ def facility_hourly_counts(
 ) -> DataFrame:
     """Streaming per-facility hourly counts; returns the result table."""
     catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or run_folder(spark, "stream-hourly")
+    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
     events = read_stream(spark, source, CARE_EVENTS, files_per_batch).dropDuplicates(
         ["care_event_id"]
     )
@@ -170,7 +170,7 @@ def facility_hourly_counts(
     )
     query = _start_with_rocksdb(query)
     query.awaitTermination()
-    return spark.table(table).select(
+    return catalog.current_table(spark, table).select(
         "facility_id", "window_start", "window_end", "events", "care_minutes"
     )
 
@@ -209,7 +209,7 @@ def first_overdue_alerts(
 ) -> DataFrame:
     """Streaming alert of each resident's first overdue bill; returns the alerts."""
     catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or run_folder(spark, "stream-overdue")
+    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
     bills = read_stream(spark, source, BILLING, files_per_batch).where(
         status_key("payment_status") == "overdue"
     ).select("resident_id", "billing_id", "billing_month", "total_charge")
@@ -227,13 +227,13 @@ def first_overdue_alerts(
     )
     query = _start_with_rocksdb(query)
     query.awaitTermination()
-    return spark.table(table)
+    return catalog.current_table(spark, table)
 
 
 def _append_alerts(batch: DataFrame, table: str) -> None:
     spark = batch.sparkSession
     if catalog.table_exists(spark, table):
-        fresh = batch.join(spark.table(table).select("resident_id"), "resident_id", "left_anti")
+        fresh = batch.join(catalog.current_table(spark, table).select("resident_id"), "resident_id", "left_anti")
         fresh.select(*_ALERT.names).write.insertInto(table)
     else:
         catalog.create_table(batch.select(*_ALERT.names), table)

@@ -64,3 +64,24 @@ def test_hourly_counts_survive_restart_and_late_files(spark, sf01, scratch):
     _land(slotted.where(F.col("__slot") == 1).withColumn("__slot", F.lit(0)), landing, "care_events", 1, 4)
     out = s.facility_hourly_counts(spark, s.extract_glob(landing, "care_events"), table, checkpoint, 1)
     assert_same(out, sf01, s.STREAM_FACILITY_HOURLY_COUNTS_SQL)
+
+
+def test_results_are_whole_when_read_between_runs(spark, sf01, scratch):
+    """A session that has read a table sees what a later run adds to it."""
+    bills = spark.read.parquet(os.path.join(sf01, "billing.parquet"))
+    events = spark.read.parquet(os.path.join(sf01, "care_events.parquet"))
+    runs = (
+        (s.load_care_events, events, "care_events", "care_event_id", s.CARE_EVENTS_STREAM_LOAD_SQL),
+        (s.facility_hourly_counts, events, "care_events", "care_event_id", s.STREAM_FACILITY_HOURLY_COUNTS_SQL),
+        (s.first_overdue_alerts, bills, "billing", "resident_id", None),
+    )
+    for job, rows, name, key, sql in runs:
+        landing = tempfile.mkdtemp(dir=scratch)
+        slotted = rows.withColumn("__slot", F.pmod(F.col(key), 2).cast("int"))
+        table = f"silver.between_{job.__name__}"
+        _land(slotted.where("__slot = 0"), landing, name, 1, 0)
+        first = job(spark, s.extract_glob(landing, name), table).count()
+        _land(slotted.where("__slot = 1").withColumn("__slot", F.lit(0)), landing, name, 1, 1)
+        out = job(spark, s.extract_glob(landing, name), table)
+        assert out.count() > first
+        assert_same(out, sf01, sql or s.FIRST_OVERDUE_ALERT_SQL)

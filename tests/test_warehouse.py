@@ -128,3 +128,20 @@ def test_provider_ingest_fails_on_zero_records(spark, scratch):
     with pytest.raises(EmptyInputError):
         w.provider_ingest(empty, out_dir)
     assert not os.path.exists(out_dir)
+
+
+def test_silver_residents_follow_the_given_extract(spark, data_root):
+    for name in ("sf0.001", "sf0.01"):
+        folder = os.path.join(data_root, name)
+        known = spark.read.parquet(os.path.join(folder, "residents.parquet")).where("resident_id IS NOT NULL").count()
+        assert w.stg_residents_job(spark, folder).count() == known
+    assert "current_date()" in w.stg_residents_select("raw.residents", None)
+
+
+def test_unreadable_provider_page_fails(spark, scratch):
+    # Made up for the test: the second page was cut off in transfer.
+    pages = spark.createDataFrame(
+        [(0, 1, '[{"provider_id": "1"}]'), (1, 1, '[{"provider_id": "2'), (2, 1, '[{"provider_id": "3"}]')],
+        "page_offset bigint, page_size bigint, body string").selectExpr("*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS fetched_at")
+    with pytest.raises(Exception, match="unreadable provider page at offset 1"):
+        w.provider_ingest(pages, os.path.join(tempfile.mkdtemp(dir=scratch), "out"))
