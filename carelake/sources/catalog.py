@@ -37,8 +37,15 @@ def table_exists(spark: SparkSession, qualified: str) -> bool:
     return spark.catalog.tableExists(qualified)
 
 
+def _clustered(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Rows of a table partition brought together, so that few tasks write into each."""
+    return df.repartitionByRange(*partition_by, next(c for c in df.columns if c not in partition_by))
+
+
 def create_table(df: DataFrame, qualified: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as a new table; fails if the table already exists."""
+    if partition_by:
+        df = _clustered(df, partition_by)
     writer = df.write.format("parquet").mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -55,6 +62,8 @@ def replace_table(
     """
     spark = df.sparkSession
     data = reliable_checkpoint(df) if reads_target and table_exists(spark, qualified) else df
+    if partition_by:
+        data = _clustered(data, partition_by)
     writer = data.write.format("parquet").mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

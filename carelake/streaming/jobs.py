@@ -135,7 +135,7 @@ def _replace_windows(updated: DataFrame, table: str) -> None:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        merged.write.insertInto(table, overwrite=True)
+        merged.repartition("window_day").write.insertInto(table, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
