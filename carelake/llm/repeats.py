@@ -211,12 +211,13 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, comp
     contexts = found.groupBy("key", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "tag", "first", "last")).alias("at"))
     again = contexts.where("n > 1").select("key", "context", F.col("at.id").alias("least"))
-    settled = found.join(again, ["key", "context"])
+    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a crowded key.
+    settled = found.join(again.hint("rebalance"), ["key", "context"])
     settled = (settled.where("id > least") if earlier_only else settled).select("id", "tag", "first", "last")
 
     shared = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     asked = F.lit(True) if earlier_only else F.col("n") == 1
-    wanted = contexts.join(shared, "key").select(
+    wanted = contexts.join(shared.hint("rebalance"), "key").select(
         "at.id", "at.tag", F.struct("key", "at.first", "at.last", asked.alias("asked"), "contexts").alias("context"))
     wanted = wanted.groupBy("id", "tag").agg(F.collect_list("context").alias("wanted"))
     once = keyed.join(wanted, ["id", "tag"]).select("id", "tag", "text", "wanted")
@@ -226,7 +227,7 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, comp
     compared = grouped.mapInArrow(_compare(units, window, compare), SPANS)
     single = fetched.where("single").select("key", "id", "tag", "first", "asked", "text")
     counted = single.groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
-    counted = single.join(counted.where("n > 1"), ["key", "text"]).where("id > least" if earlier_only else "asked")
+    counted = single.join(counted.where("n > 1").hint("rebalance"), ["key", "text"]).where("id > least" if earlier_only else "asked")
     # Each kind is gathered by text on its own, so that Spark can split a crowded key of its join.
     of_text = lambda df: df.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
     single_spans = counted.select("id", "tag", "first", F.col("first").alias("last"))
