@@ -34,7 +34,8 @@ def exact_duplicates(docs: DataFrame, salts: int = 16) -> DataFrame:
         F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
     winners = salted.groupBy("digest", "content").agg(
         F.min("keep_id").alias("keep_id"), F.sum("copies").alias("group_size")).drop("content")
-    return keyed.select("doc_id", "digest").join(winners, "digest").select(
+    # The winners are dealt anew for the join, so that Spark can split a digest with very many copies.
+    return keyed.select("doc_id", "digest").join(winners.hint("rebalance"), "digest").select(
         "doc_id", "keep_id", "group_size",
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"))
