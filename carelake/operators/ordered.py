@@ -28,8 +28,14 @@ from pyspark.sql import functions as F
 _Cols = Sequence[str]
 
 
-def _join_back(df: DataFrame, summary: DataFrame, cols: _Cols) -> DataFrame:
-    """Left-join ``summary`` on ``cols`` (NULL keys match), keeping df's columns."""
+def _join_back(df: DataFrame, summary: DataFrame, cols: _Cols, null_keys: bool = True) -> DataFrame:
+    """Left-join ``summary`` on ``cols``, keeping df's columns.
+
+    NULL keys match. Where there are none, a plain comparison lets Spark join the rows where the
+    window before has left them, without another shuffle.
+    """
+    if not null_keys:
+        return df.join(summary, list(cols), "left")
     renamed = summary
     for c in cols:
         renamed = renamed.withColumnRenamed(c, f"__k_{c}")
@@ -51,6 +57,7 @@ def scan(
     carry: _Cols = (),
     sums: Mapping[str, tuple[Column, bool]] | None = None,
     prefix: str = "prev_",
+    null_keys: bool = True,
 ) -> DataFrame:
     """One ordered pass within each key (the whole table when ``keys`` is empty).
 
@@ -66,7 +73,8 @@ def scan(
     already holds that bucket's totals and its carry values, so those rows
     are the bucket summary; one small window over the summaries per key gives
     each bucket's offsets, which are joined back. ``order`` must be a total
-    order within a key for the results to be deterministic.
+    order within a key for the results to be deterministic. ``null_keys=False``
+    states that neither a key nor the bucket is ever NULL, which saves a shuffle.
     """
     keys = list(keys)
     carry = list(carry)
@@ -104,7 +112,7 @@ def scan(
             F.sum(f"__z_{name}").over(before).alias(f"__oz_{name}"),
         ]
     offsets = last.select(*summary_cols)
-    out = _join_back(data, offsets, [*keys, b])
+    out = _join_back(data, offsets, [*keys, b], null_keys)
 
     helpers = [b, "__has_local", "__is_last"]
     if carry:
@@ -138,10 +146,11 @@ def with_previous(
     bucket: Column,
     carry: _Cols,
     prefix: str = "prev_",
+    null_keys: bool = True,
 ) -> DataFrame:
     """Add the previous row's ``carry`` columns within each key, in ``order``;
     the first row of a key gets NULLs and ``<prefix>exists`` false."""
-    return scan(df, keys, order, bucket, carry=carry, prefix=prefix)
+    return scan(df, keys, order, bucket, carry=carry, prefix=prefix, null_keys=null_keys)
 
 
 def running_sum(
@@ -152,9 +161,10 @@ def running_sum(
     value: Column,
     out: str,
     strict: bool = False,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Inclusive running sum of ``value`` within each key, in ``order``."""
-    return scan(df, keys, order, bucket, sums={out: (value, strict)})
+    return scan(df, keys, order, bucket, sums={out: (value, strict)}, null_keys=null_keys)
 
 
 def row_number(
@@ -174,6 +184,7 @@ def session_number(
     bucket: Column,
     gap_hours: float,
     out: str,
+    null_keys: bool = True,
 ) -> DataFrame:
     """Number the sessions of each key: a session starts at the key's first row
     and at every row more than ``gap_hours`` after the previous row.
@@ -215,7 +226,7 @@ def session_number(
         .over(per_key.rowsBetween(Window.unboundedPreceding, -1))
         .alias("__off"),
     )
-    joined = _join_back(data, offsets, [*keys, b])
+    joined = _join_back(data, offsets, [*keys, b], null_keys)
     numbered = joined.withColumn(
         out,
         (F.coalesce(F.col("__off"), F.lit(0)) + F.col("__first_flag") + F.col("__cum")).cast("long"),

@@ -9,7 +9,7 @@ row and grows only with the length of stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import (
@@ -124,6 +124,7 @@ def cumulative_billing_by_resident(billing: DataFrame) -> DataFrame:
         F.year("billing_month"),
         F.coalesce(F.col("total_charge"), F.lit(0)),
         "cumulative_billing",
+        null_keys=False,
     )
     return summed.select(
         "billing_id", "resident_id", "billing_month", "total_charge",
@@ -136,30 +137,23 @@ def revenue_by_care_load_quartile(care_events: DataFrame, billing: DataFrame) ->
     heaviest), over residents with at least one event and one bill.
 
     Quartiles follow ``ntile(4)``: sizes differ by at most one, larger first.
-    Positions come from a bucketed row number, so no single task sees all
-    residents.
+    Residents are counted per load, the few loads are put in order, and ids decide
+    only among residents with the same load, so no task sees all residents.
     """
-    load = distinct_by(care_events, "care_event_id").groupBy("resident_id").agg(
+    load = distinct_by(care_events, "care_event_id", ["resident_id"]).groupBy("resident_id").agg(
         F.count(F.lit(1)).alias("care_events")
     )
-    billed = distinct_by(billing, "billing_id").groupBy("resident_id").agg(
+    billed = distinct_by(billing, "billing_id", ["resident_id", "total_charge"]).groupBy("resident_id").agg(
         _sum0(F.col("total_charge")).alias("billed")
     )
     both = load.join(billed, "resident_id", "inner")
+    heavier = Window.orderBy(F.col("care_events").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    loads = both.groupBy("care_events").agg(F.count(F.lit(1)).alias("n"))
+    before = loads.select("care_events", F.coalesce(F.sum("n").over(heavier), F.lit(0)).alias("__before"))
     n = both.count()
-    # Buckets follow the order: by load, then by blocks of resident ids, so
-    # that many residents with the same load do not share one task.
-    bucket = F.struct(
-        (-F.col("care_events")).alias("load"),
-        F.floor(F.col("resident_id") / F.lit(100_000)).alias("block"),
-    )
     numbered = ordered.row_number(
-        both,
-        [],
-        [F.col("care_events").desc(), F.col("resident_id").asc()],
-        bucket,
-        "__pos",
-    )
+        both, ["care_events"], [F.col("resident_id").asc()], F.floor(F.col("resident_id") / F.lit(100_000)), "__pos"
+    ).join(before, "care_events").withColumn("__pos", F.col("__pos") + F.col("__before"))
     size, rem = divmod(n, 4)
     big = rem * (size + 1)
     pos = F.col("__pos")

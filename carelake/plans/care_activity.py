@@ -82,6 +82,7 @@ def _resident_sequence(events: DataFrame, carry: list[str]) -> DataFrame:
         [F.col("event_date").asc(), F.col("care_event_id").asc()],
         _event_day(),
         carry,
+        null_keys=False,
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelake.functions.dates import date_lit, day_diff, month_start
+from carelake.functions.dates import date_lit, day_diff, micros_between, month_start
 from carelake.operators import ordered
 from carelake.operators.graph import bipartite_components
 from carelake.operators.relational import distinct_by
@@ -48,7 +48,7 @@ def staff_shift_sessions(care_events: DataFrame, gap_hours: float = 4) -> DataFr
     order = [F.col("event_date").asc(), F.col("care_event_id").asc()]
     day = F.col("event_date").cast("date")
     numbered = ordered.session_number(
-        events, ["staff_id"], order, "event_date", day, gap_hours, "__session"
+        events, ["staff_id"], order, "event_date", day, gap_hours, "__session", null_keys=False
     )
     per_resident = numbered.groupBy("staff_id", "__session", "resident_id").agg(
         F.min("event_date").alias("__first"),
@@ -83,6 +83,41 @@ def staff_continuity(care_events: DataFrame) -> DataFrame:
     )
 
 
+def staff_double_booking(care_events: DataFrame) -> DataFrame:
+    """Days on which events of a staff member overlap: the minutes recorded, those
+    booked more than once, and the most events at one moment.
+
+    Events of 1 to 1440 minutes count, cut at midnight. Their starts and ends are summed per
+    moment and then added up in order, hour by hour, so that a crowded day is shared by many tasks.
+    """
+    day_us, minute_us, hour_us = 86_400_000_000, 60_000_000, 3_600_000_000
+    events = distinct_by(care_events, "care_event_id", _STAFFED).where(
+        F.col("staff_id").isNotNull() & F.col("duration_minutes").between(1, 1440)
+    )
+    day = F.col("event_date").cast("date")
+    runs = events.select("staff_id", day.alias("day"), micros_between(day.cast("timestamp_ntz"), "event_date").alias("s"), (
+        F.col("duration_minutes") * minute_us).alias("us"))
+    part = lambda late, start, end: F.struct(F.date_add("day", late).alias("day"), start.alias("s"), end.alias("e"))
+    end = F.col("s") + F.col("us")
+    parts = F.array(part(0, F.col("s"), F.least(end, F.lit(day_us))), part(1, F.lit(0).cast("long"), end - day_us))
+    parts = runs.select("staff_id", F.inline(F.filter(parts, lambda p: p["e"] > p["s"])))
+    moments = parts.select("staff_id", "day", F.explode(F.array(
+        F.struct(F.col("s").alias("at"), F.lit(1).alias("change")), F.struct(F.col("e").alias("at"), F.lit(-1).alias("change"))
+    )).alias("m")).groupBy("staff_id", "day", "m.at").agg(
+        F.sum("m.change").alias("change"), F.sum(F.col("m.change") * -F.col("m.at")).alias("us"))
+    running = ordered.running_sum(
+        moments, ["staff_id", "day"], [F.col("at").asc()], F.floor(F.col("at") / hour_us), F.col("change"), "running",
+        null_keys=False)
+    busy = lambda n: (n > 0).cast("long")
+    # The time covered is the sum of the moments at which work stops less those at which it starts.
+    covered = F.col("at") * (busy(F.col("running") - F.col("change")) - busy(F.col("running")))
+    return running.groupBy("staff_id", "day").agg(
+        (F.sum("us") / minute_us).alias("recorded_minutes"),
+        ((F.sum("us") - F.sum(covered)) / minute_us).alias("double_booked_minutes"),
+        F.max("running").cast("long").alias("peak_events"),
+    ).where(F.col("peak_events") > 1)
+
+
 def staff_tenure(staff: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Tenure in calendar days of every staff member at ``as_of``."""
     return distinct_by(staff, "staff_id").select(
@@ -164,6 +199,10 @@ def staff_continuity_job(spark, source_dir):
     return staff_continuity(_t(spark, source_dir, "care_events")["care_events"])
 
 
+def staff_double_booking_job(spark, source_dir):
+    return staff_double_booking(_t(spark, source_dir, "care_events")["care_events"])
+
+
 def staff_tenure_job(spark, source_dir):
     return staff_tenure(_t(spark, source_dir, "staff")["staff"])
 

@@ -89,6 +89,18 @@ def append_table(df: DataFrame, qualified: str, partition_by: list[str] | None =
         writer.saveAsTable(qualified)
 
 
+def replace_partitions(df: DataFrame, qualified: str, partition_by: list[str]) -> None:
+    """Replace the partitions of a table that ``df`` has rows of; others stay."""
+    spark = df.sparkSession
+    columns = spark.table(qualified).columns
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _clustered(df.select(*columns), partition_by).write.insertInto(qualified, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def publish_view(spark: SparkSession, qualified: str, select_sql: str) -> None:
     """Create or replace a permanent view from a SELECT over catalog tables."""
     spark.sql(f"CREATE OR REPLACE VIEW {qualified} AS {select_sql}")
@@ -117,9 +129,4 @@ def upsert_by_key(
         rows.select(key), key, "left_anti"
     )
     merged = reliable_checkpoint(kept.select(*columns).unionByName(rows.select(*columns)))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.insertInto(qualified, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    replace_partitions(merged, qualified, [block])

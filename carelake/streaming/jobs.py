@@ -1,17 +1,14 @@
 """Structured Streaming jobs over arriving extracts.
 
 * ``load_care_events``: append arriving care events to the clean table, each
-  event once, across batches and restarts. Each micro-batch is deduplicated
-  and then anti-joined against the rows already in the table, so replaying a
-  batch after a failure writes nothing twice and no ever-growing state store
-  is needed. The table is partitioned by blocks of ids and each batch reads
-  only the blocks its ids fall in.
+  event once, across batches and restarts.
 * ``facility_hourly_counts``: event counts and minutes per facility in tumbling
-  event-time hours. No watermark: late events are always counted. Each
-  trigger's changed windows replace their rows in the result table; only the
-  days touched by the batch are rewritten.
-* ``first_overdue_alerts``: each resident's first overdue bill, emitted once,
-  with a per-resident flag kept in the state store.
+  event-time hours. Late events are always counted, whatever their delay.
+* ``first_overdue_alerts``: each resident's first overdue bill, emitted once.
+
+What has been seen is kept in partitioned tables, not in a state store that grows for
+ever: each micro-batch is compared with the partitions that it touches. A batch
+that is replayed after a failure adds nothing twice and completes what was left undone.
 
 Progress lives in a checkpoint folder on shared storage; a restarted query
 resumes from its last committed batch.
@@ -19,44 +16,17 @@ resumes from its last committed batch.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carelake.functions.text import status_key
 from carelake.plans.quality import with_id_block
-from carelake.session import lasting_folder, reliable_checkpoint
+from carelake.session import lasting_folder
 from carelake.sources import catalog
 from carelake.sources.schemas import BILLING, CARE_EVENTS
 
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _start_with_rocksdb(writer):
-    """Start a stateful query with the RocksDB state store, which keeps state
-    on local disk of the executors with incremental checkpoints, instead of
-    holding all state in executor memory. The choice is recorded in the
-    query's checkpoint, so restarts keep it."""
-    spark = SparkSession.getActiveSession()
-    previous = spark.conf.get(_STATE_PROVIDER, None)
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        if previous is None:
-            spark.conf.unset(_STATE_PROVIDER)
-        else:
-            spark.conf.set(_STATE_PROVIDER, previous)
-
-
 def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
     """A file stream of Parquet extracts at ``path`` (a folder or a glob)."""
     reader = spark.readStream.schema(schema)
@@ -65,25 +35,24 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _blocks_of(batch: DataFrame) -> list[int]:
-    return [r[0] for r in batch.select("id_block").distinct().collect()]
+def _append_new(rows: DataFrame, table: str, key: str, block: str) -> list:
+    """Append the rows whose ``key`` is not in the table yet, which is partitioned by ``block``.
+    Rows with equal keys have equal blocks. Returns the blocks of all given rows."""
+    spark = rows.sparkSession
+    rows = rows.dropDuplicates([key])
+    blocks = [r[0] for r in rows.select(block).distinct().collect()]
+    if not catalog.table_exists(spark, table):
+        catalog.create_table(rows, table, [block])
+    elif blocks:
+        known = catalog.current_table(spark, table)
+        present = known.where(F.col(block).isin(blocks)).select(block, key)
+        rows.join(present, [block, key], "left_anti").select(*known.columns).write.insertInto(table)
+    return blocks
 
 
 def merge_new_events(batch: DataFrame, table: str) -> None:
     """Append the events of ``batch`` whose ids are not yet in ``table``."""
-    spark = batch.sparkSession
-    events = with_id_block(batch.dropDuplicates(["care_event_id"]))
-    if not catalog.table_exists(spark, table):
-        catalog.create_table(events.select(*CARE_EVENTS.names, "id_block"), table, ["id_block"])
-        return
-    blocks = _blocks_of(events)
-    if not blocks:
-        return
-    present = catalog.current_table(spark, table).where(F.col("id_block").isin(blocks)).select(
-        "id_block", "care_event_id"
-    )
-    fresh = events.join(present, ["id_block", "care_event_id"], "left_anti")
-    fresh.select(*catalog.current_table(spark, table).columns).write.insertInto(table)
+    _append_new(with_id_block(batch), table, "care_event_id", "id_block")
 
 
 def load_care_events(
@@ -107,37 +76,22 @@ def load_care_events(
     return catalog.current_table(spark, table).select(*CARE_EVENTS.names)
 
 
-_HOURLY = T.StructType(
-    [
-        T.StructField("facility_id", T.LongType()),
-        T.StructField("window_start", T.TimestampNTZType()),
-        T.StructField("window_end", T.TimestampNTZType()),
-        T.StructField("events", T.LongType()),
-        T.StructField("care_minutes", T.LongType()),
-        T.StructField("window_day", T.DateType()),
-    ]
-)
-
-
-def _replace_windows(updated: DataFrame, table: str) -> None:
-    spark = updated.sparkSession
-    rows = updated.withColumn("window_day", F.col("window_start").cast("date"))
-    if not catalog.table_exists(spark, table):
-        catalog.create_table(rows.select(*_HOURLY.names), table, ["window_day"])
-        return
-    days = [r[0] for r in rows.select("window_day").distinct().collect()]
-    if not days:
-        return
-    kept = catalog.current_table(spark, table).where(F.col("window_day").isin(days)).join(
-        rows.select("facility_id", "window_start"), ["facility_id", "window_start"], "left_anti"
+def _count_hours(batch: DataFrame, table: str, counted: str) -> None:
+    """Add the batch to the events counted so far and count the days anew that it touches."""
+    spark = batch.sparkSession
+    events = batch.select("care_event_id", "facility_id", "event_date", "duration_minutes",
+                          F.col("event_date").cast("date").alias("window_day"))
+    days = _append_new(events, counted, "care_event_id", "window_day")
+    hours = catalog.current_table(spark, counted).where(F.col("window_day").isin(days)).groupBy(
+        "facility_id", F.window("event_date", "1 hour").alias("w"), "window_day"
+    ).agg(F.count(F.lit(1)).alias("events"), F.sum("duration_minutes").alias("care_minutes")).select(
+        "facility_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+        "events", "care_minutes", "window_day",
     )
-    merged = reliable_checkpoint(kept.select(*_HOURLY.names).unionByName(rows.select(*_HOURLY.names)))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.repartition("window_day").write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    if not catalog.table_exists(spark, table):
+        catalog.create_table(hours, table, ["window_day"])
+    elif days:
+        catalog.replace_partitions(hours, table, ["window_day"])
 
 
 def facility_hourly_counts(
@@ -147,57 +101,33 @@ def facility_hourly_counts(
     checkpoint: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Streaming per-facility hourly counts; returns the result table."""
+    """Streaming per-facility hourly counts; returns the result table. The events counted
+    so far are kept beside it, in ``<table>_events``."""
     catalog.ensure_namespace(spark, table.split(".")[0])
     checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
-    events = read_stream(spark, source, CARE_EVENTS, files_per_batch).dropDuplicates(
-        ["care_event_id"]
-    )
-    counts = events.groupBy("facility_id", F.window("event_date", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("duration_minutes").alias("care_minutes")
-    ).select(
-        "facility_id",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "events",
-        "care_minutes",
-    )
     query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(lambda df, _id: _replace_windows(df, table))
+        read_stream(spark, source, CARE_EVENTS, files_per_batch)
+        .writeStream.foreachBatch(lambda df, _id: _count_hours(df, table, f"{table}_events"))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    query = _start_with_rocksdb(query)
     query.awaitTermination()
     return catalog.current_table(spark, table).select(
         "facility_id", "window_start", "window_end", "events", "care_minutes"
     )
 
 
-_ALERT = T.StructType(
-    [
-        T.StructField("resident_id", T.LongType()),
-        T.StructField("billing_id", T.LongType()),
-        T.StructField("billing_month", T.TimestampNTZType()),
-        T.StructField("total_charge", T.LongType()),
-    ]
-)
-_ALERT_STATE = T.StructType([T.StructField("alerted", T.BooleanType())])
-
-
-def _first_alert(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the resident's smallest overdue bill of this batch, unless an alert
-    was already raised for the resident."""
-    if state.exists:
-        return
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    bills = pd.concat(frames)
-    first = bills.sort_values("billing_id", kind="stable").head(1)
-    state.update((True,))
-    yield first[["resident_id", "billing_id", "billing_month", "total_charge"]]
+def _append_alerts(batch: DataFrame, table: str) -> None:
+    """Add the smallest overdue bill of each resident without an alert so far."""
+    spark = batch.sparkSession
+    bill = F.struct("billing_id", "billing_month", "total_charge")
+    alerts = batch.groupBy("resident_id").agg(F.min_by(bill, "billing_id").alias("bill")).select("resident_id", "bill.*")
+    if catalog.table_exists(spark, table):
+        alerted = catalog.current_table(spark, table).select("resident_id")
+        alerts.join(alerted, "resident_id", "left_anti").write.insertInto(table)
+    else:
+        catalog.create_table(alerts, table)
 
 
 def first_overdue_alerts(
@@ -213,32 +143,16 @@ def first_overdue_alerts(
     bills = read_stream(spark, source, BILLING, files_per_batch).where(
         status_key("payment_status") == "overdue"
     ).select("resident_id", "billing_id", "billing_month", "total_charge")
-    # The per-resident function runs in Python workers; ship it by value so
-    # the workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    alerts = bills.groupBy("resident_id").applyInPandasWithState(
-        _first_alert, _ALERT, _ALERT_STATE, "append", GroupStateTimeout.NoTimeout
-    )
     query = (
-        alerts.writeStream.outputMode("append")
-        .foreachBatch(lambda df, _id: _append_alerts(df, table))
+        bills.writeStream.foreachBatch(lambda df, _id: _append_alerts(df, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
+        .start()
     )
-    query = _start_with_rocksdb(query)
     query.awaitTermination()
     return catalog.current_table(spark, table)
 
 
-def _append_alerts(batch: DataFrame, table: str) -> None:
-    spark = batch.sparkSession
-    if catalog.table_exists(spark, table):
-        fresh = batch.join(catalog.current_table(spark, table).select("resident_id"), "resident_id", "left_anti")
-        fresh.select(*_ALERT.names).write.insertInto(table)
-    else:
-        catalog.create_table(batch.select(*_ALERT.names), table)
-
-
 # ---------------------------------------------------------------- jobs
 
 
