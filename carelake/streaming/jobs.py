@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.functions.dates import month_start
 from carelake.functions.text import status_key
 from carelake.plans.quality import with_id_block
-from carelake.session import lasting_folder
+from carelake.session import lasting_folder, reliable_checkpoint
 from carelake.sources import catalog
 from carelake.sources.schemas import BILLING, CARE_EVENTS
 
@@ -35,24 +36,29 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _append_new(rows: DataFrame, table: str, key: str, block: str) -> list:
-    """Append the rows whose ``key`` is not in the table yet, which is partitioned by ``block``.
-    Rows with equal keys have equal blocks. Returns the blocks of all given rows."""
+def _append_new(rows: DataFrame, table: str, key: str, near: list[str]) -> list:
+    """Append the rows whose ``key`` is not in the table yet.
+
+    Rows with equal keys are equal in the columns ``near`` too, which tell where to look for
+    them; the first of these partitions the table. Returns their values in the given rows.
+    """
     spark = rows.sparkSession
     rows = rows.dropDuplicates([key])
-    blocks = [r[0] for r in rows.select(block).distinct().collect()]
+    places = rows.select(*near).distinct().collect()
     if not catalog.table_exists(spark, table):
-        catalog.create_table(rows, table, [block])
-    elif blocks:
+        catalog.create_table(rows, table, near[:1])
+    elif places:
         known = catalog.current_table(spark, table)
-        present = known.where(F.col(block).isin(blocks)).select(block, key)
-        rows.join(present, [block, key], "left_anti").select(*known.columns).write.insertInto(table)
-    return blocks
+        present = known.select(*near, key)
+        for column in near:
+            present = present.where(F.col(column).isin({p[column] for p in places}))
+        rows.join(present, [*near, key], "left_anti").select(*known.columns).write.insertInto(table)
+    return places
 
 
 def merge_new_events(batch: DataFrame, table: str) -> None:
     """Append the events of ``batch`` whose ids are not yet in ``table``."""
-    _append_new(with_id_block(batch), table, "care_event_id", "id_block")
+    _append_new(with_id_block(batch), table, "care_event_id", ["id_block"])
 
 
 def load_care_events(
@@ -79,19 +85,24 @@ def load_care_events(
 def _count_hours(batch: DataFrame, table: str, counted: str) -> None:
     """Add the batch to the events counted so far and count the days anew that it touches."""
     spark = batch.sparkSession
+    day = F.col("event_date").cast("date")
     events = batch.select("care_event_id", "facility_id", "event_date", "duration_minutes",
-                          F.col("event_date").cast("date").alias("window_day"))
-    days = _append_new(events, counted, "care_event_id", "window_day")
-    hours = catalog.current_table(spark, counted).where(F.col("window_day").isin(days)).groupBy(
-        "facility_id", F.window("event_date", "1 hour").alias("w"), "window_day"
+                          month_start("event_date").alias("month"), day.alias("day"))
+    places = _append_new(events, counted, "care_event_id", ["month", "day"])
+    touched = F.col("month").isin({p["month"] for p in places}) & F.col("day").isin({p["day"] for p in places})
+    hours = catalog.current_table(spark, counted).where(touched).groupBy(
+        "facility_id", F.window("event_date", "1 hour").alias("w"), "month", "day"
     ).agg(F.count(F.lit(1)).alias("events"), F.sum("duration_minutes").alias("care_minutes")).select(
         "facility_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-        "events", "care_minutes", "window_day",
+        "events", "care_minutes", "month", "day",
     )
     if not catalog.table_exists(spark, table):
-        catalog.create_table(hours, table, ["window_day"])
-    elif days:
-        catalog.replace_partitions(hours, table, ["window_day"])
+        catalog.create_table(hours, table, ["month"])
+    elif places:
+        # A month is replaced as a whole: the other days of the months keep their counts.
+        result = catalog.current_table(spark, table)
+        other = result.where(F.col("month").isin({p["month"] for p in places}) & ~touched)
+        catalog.replace_partitions(reliable_checkpoint(other.unionByName(hours)), table, ["month"])
 
 
 def facility_hourly_counts(
