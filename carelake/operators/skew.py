@@ -2,11 +2,10 @@
 
 A sort-merge join sends every row of a key to one task. When the large side
 is care events and the key is a resident or a staff member, one key may hold
-a third of all rows. ``skew_join`` measures the hot keys first (an exact
-count per key with partial aggregation; at most ``1 / share`` keys qualify,
-so the list is bounded), spreads each hot key's large-side rows over
-``salts`` sub-keys, and replicates only the hot keys' small-side rows once
-per sub-key. Cold keys join unchanged.
+a third of all rows. ``skew_join`` counts the rows of each key within the query
+itself, spreads a key with more rows than a task should hold over as many
+sub-keys as it needs, and replicates only the small-side rows of such keys, once
+per sub-key. Other keys join unchanged.
 
 ``broadcast_if_small`` broadcasts a side only after counting it, and falls
 back to an ordinary shuffled join beyond the bound.
@@ -17,14 +16,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 1_000_000
 
-def hot_keys(df: DataFrame, key: str, share: float = 0.01) -> list:
-    """Key values holding at least ``share`` of the rows (never more than 1/share)."""
-    total = df.count()
-    if total == 0:
-        return []
+
+def hot_keys(df: DataFrame, key: str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``key, __salts``: keys with over ``rows_per_task`` rows, and how many tasks each needs.
+
+    There is at most one such key for every ``rows_per_task`` rows of ``df``.
+    """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return [r[0] for r in counts.where(F.col("__n") >= F.lit(share * total)).select(key).collect()]
+    return counts.where(F.col("__n") > rows_per_task).select(
+        key, F.ceil(F.col("__n") / rows_per_task).cast("int").alias("__salts"))
 
 
 def skew_join(
@@ -33,30 +35,27 @@ def skew_join(
     key: str,
     how: str = "inner",
     spread_by: Column | None = None,
-    share: float = 0.01,
-    salts: int = 64,
+    rows_per_task: int = ROWS_PER_TASK,
     measure: DataFrame | None = None,
 ) -> DataFrame:
-    """``big.join(small, key, how)`` with hot keys of ``big`` spread over ``salts`` tasks.
+    """``big.join(small, key, how)`` with the hot keys of ``big`` spread over several tasks.
 
     ``how`` is one that keeps the big side on the left: inner, left, left_semi
-    or left_anti. ``spread_by`` chooses the sub-key of a hot row (default: a
-    hash of all its columns). ``measure`` is a cheaper frame with the same key
+    or left_anti. ``spread_by`` chooses the sub-key of a hot row (default: all its
+    columns). ``measure`` is a cheaper frame with the same key
     distribution to count hot keys on (for example the raw extract that
     ``big`` was deduplicated from).
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    hot = hot_keys((measure if measure is not None else big).select(key), key, share)
-    if not hot:
-        return big.join(small, key, how)
-    spread = spread_by if spread_by is not None else F.xxhash64(*[F.col(c) for c in big.columns])
-    is_hot = F.col(key).isin(hot)
-    salted_big = big.withColumn("__salt", F.when(is_hot, F.pmod(spread, F.lit(salts))).otherwise(0))
-    salt_values = F.when(
-        is_hot, F.sequence(F.lit(0), F.lit(salts - 1))
-    ).otherwise(F.array(F.lit(0)))
-    salted_small = small.withColumn("__salt", F.explode(salt_values))
+    # Broadcast: one row at most for every ``rows_per_task`` rows of the big side.
+    hot = F.broadcast(hot_keys((measure if measure is not None else big).select(key), key, rows_per_task))
+    salts = F.coalesce("__salts", F.lit(1))
+    spread = F.xxhash64(*([spread_by] if spread_by is not None else [F.col(c) for c in big.columns]))
+    salted_big = big.withColumn("__spread", spread).join(hot, key, "left").withColumn(
+        "__salt", F.pmod("__spread", salts).cast("int")).drop("__salts", "__spread")
+    salted_small = small.join(hot, key, "left").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("__salts")
     return salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")
 
 

@@ -73,19 +73,15 @@ def quarantine_care_events(
     """Write clean events and the quarantine (one row per event and failed
     rule); every event lands in exactly one of the two. Returns the quarantine."""
     spark = care_events.sparkSession
-    flagged = flag_care_events(care_events, residents).persist()
-    try:
-        for name in {clean_table.split(".")[0], quarantine_table.split(".")[0]}:
-            catalog.ensure_namespace(spark, name)
-        clean = flagged.where(F.size("reasons") == 0).drop("reasons")
-        quarantine = flagged.where(F.size("reasons") > 0).select(
-            "care_event_id", "resident_id", "facility_id", "event_date",
-            F.explode("reasons").alias("reason"),
-        )
-        catalog.replace_table(clean, clean_table)
-        catalog.replace_table(quarantine, quarantine_table)
-    finally:
-        flagged.unpersist()
+    for name in {clean_table.split(".")[0], quarantine_table.split(".")[0]}:
+        catalog.ensure_namespace(spark, name)
+    quarantine = flag_care_events(care_events, residents).select(
+        "care_event_id", "resident_id", "facility_id", "event_date", F.explode("reasons").alias("reason"))
+    catalog.replace_table(quarantine, quarantine_table)
+    # The quarantine is small, so the clean events are all those that it does not name.
+    named = spark.table(quarantine_table).select("care_event_id")
+    clean = distinct_by(care_events, "care_event_id").join(named, "care_event_id", "left_anti")
+    catalog.replace_table(clean.select(*care_events.columns), clean_table)
     return spark.table(quarantine_table)
 
 

@@ -8,7 +8,7 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import date_lit, day_diff, micros_between, month_start
@@ -131,24 +131,18 @@ def assign_staff(care_events: DataFrame, staff: DataFrame) -> DataFrame:
 
     The facility's distinct staff ids are numbered 0..m-1 in id order and an
     event gets number ``care_event_id mod m``; NULL when the facility has no
-    staff. The join key includes that number, so a busy facility's events
-    spread over all of its staff.
+    staff. Events join the whole list of their facility once, spread over as many tasks as
+    the facility needs, and take one id from it.
     """
-    roster = staff.select("facility_id", "staff_id").distinct()
-    numbered = roster.withColumn(
-        "__slot", (F.row_number().over(Window.partitionBy("facility_id").orderBy("staff_id")) - 1).cast("long")
-    )
-    sizes = numbered.groupBy("facility_id").agg(F.count(F.lit(1)).alias("__m"))
+    rosters = staff.groupBy("facility_id").agg(F.array_sort(F.collect_set("staff_id")).alias("roster"))
     events = skew_join(
         care_events.select("care_event_id", "resident_id", "facility_id", "event_date", "event_type"),
-        sizes, "facility_id", "left", spread_by=F.col("care_event_id"), measure=care_events,
-    ).withColumn(
-        "__slot", F.when(F.col("__m").isNotNull(), F.pmod(F.col("care_event_id"), F.col("__m")))
+        rosters, "facility_id", "left", spread_by=F.col("care_event_id"), measure=care_events,
     )
-    joined = events.join(numbered, ["facility_id", "__slot"], "left")
-    return joined.select(
+    number = F.pmod("care_event_id", F.nullif(F.size("roster"), F.lit(0))).cast("int")
+    return events.select(
         "care_event_id", "resident_id", "facility_id", "event_date", "event_type",
-        F.col("staff_id").alias("assigned_staff_id"),
+        F.get("roster", number).alias("assigned_staff_id"),
     )
 
 

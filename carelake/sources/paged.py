@@ -13,7 +13,8 @@ each task fetch its own range of pages:
   where data was expected, or a failed request raise: the read never
   silently returns a prefix;
 * ``limit`` (0 = no limit) truncates the read to the first records;
-* every record carries ``record_index``, its position in the service's order.
+* every record carries ``record_index``, its position in the service's order, and
+  ``other``, a map of its keys that have no column of their own.
 
 The transport is pluggable: ``http`` requests ``<url>?query=<sql>`` with a
 timeout; ``files`` answers the same requests from recorded pages
@@ -35,7 +36,7 @@ import urllib.request
 from collections.abc import Iterator
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import LongType, MapType, StringType, StructField, StructType
 
 from carelake.sources.schemas import PROVIDER_RECORD
 
@@ -146,11 +147,9 @@ class PagedDirectoryReader(DataSourceReader):
                     f"page at offset {offset} has {len(records)} records, expected {want}"
                 )
             for position, record in enumerate(records[:want]):
-                yield tuple(
-                    offset + position if n == "record_index"
-                    else (None if record.get(n) is None else str(record.get(n)))
-                    for n in names
-                )
+                text = {k: None if v is None else str(v) for k, v in record.items()}
+                own = {"record_index": offset + position, "other": {k: v for k, v in text.items() if k not in names}}
+                yield tuple(own[n] if n in own else text.get(n) for n in names)
 
 
 class PagedDirectorySource(DataSource):
@@ -161,7 +160,8 @@ class PagedDirectorySource(DataSource):
         return "paged_directory"
 
     def schema(self) -> StructType:
-        return StructType([*PROVIDER_RECORD.fields, StructField("record_index", LongType(), True)])
+        return StructType([*PROVIDER_RECORD.fields, StructField("record_index", LongType(), True),
+                           StructField("other", MapType(StringType(), StringType(), True), True)])
 
     def reader(self, schema: StructType) -> PagedDirectoryReader:
         return PagedDirectoryReader(schema, self.options)

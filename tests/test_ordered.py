@@ -96,8 +96,10 @@ def test_skew_join_equals_plain_join(spark, rows):
     from carelake.operators.skew import hot_keys, skew_join
 
     small = spark.createDataFrame([(k, f"n{k}") for k in range(1, 30)], "k bigint, name string")
-    assert 1 in hot_keys(rows, "k", 0.2)
+    sizes = {r["k"]: r["count"] for r in rows.groupBy("k").count().collect() if r["k"] is not None}
+    hot = {r[0]: r[1] for r in hot_keys(rows, "k", 50).collect()}
+    assert hot == {k: -(-n // 50) for k, n in sizes.items() if n > 50} and hot
     for how in ("inner", "left", "left_anti", "left_semi"):
-        got = skew_join(rows, small, "k", how, spread_by=F.col("id"), share=0.2, salts=7)
+        got = skew_join(rows, small, "k", how, spread_by=F.col("id"), rows_per_task=50)
         want = rows.join(small, "k", how)
         assert sorted(rows_of(got.select(*want.columns))) == sorted(rows_of(want)), how

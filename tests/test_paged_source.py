@@ -69,7 +69,7 @@ def test_replayed_recorded_pages_equal_the_page_reader(registered, scratch, sf01
     for r in pages.dropDuplicates(["page_offset"]).collect():
         with open(os.path.join(folder, f"{r['page_offset']}.json"), "w", encoding="utf-8") as fh:
             fh.write(r["body"])
-    got = _read(registered, folder, page_size=500)
+    got = _read(registered, folder, page_size=500).drop("other")
     want = provider_records(pages)
     assert sorted(rows_of(got), key=repr) == sorted(rows_of(want.select(*got.columns)), key=repr)
 
@@ -84,3 +84,19 @@ def test_live_ingest_through_the_source_writes_in_service_order(registered, scra
     assert [int(r[0]) for r in got.select("provider_id").collect()] == [10_000_000 + i for i in range(1200)]
     written = registered.read.options(header=True).csv(out)
     assert written.count() == 1200
+
+
+def test_live_ingest_keeps_keys_without_a_column_of_their_own(registered, scratch):
+    from carelake.plans.warehouse import provider_ingest_live
+
+    folder = tempfile.mkdtemp(dir=scratch)
+    pages = [[_record(i) for i in range(500)], [_record(500) | {"inspected_by": "made up", "beds": 12}]]
+    for n, page in enumerate(pages):
+        with open(os.path.join(folder, f"{500 * n}.json"), "w", encoding="utf-8") as fh:
+            json.dump(page, fh)
+    out = os.path.join(tempfile.mkdtemp(dir=scratch), "csv")
+    provider_ingest_live(registered, {"transport": "files", "path": folder}, out)
+    written = registered.read.options(header=True).csv(out)
+    assert written.columns[-2:] == ["beds", "inspected_by"]
+    assert [tuple(r) for r in written.where("beds IS NOT NULL").select("beds", "inspected_by").collect()] == [("12", "made up")]
+    assert written.count() == 501
