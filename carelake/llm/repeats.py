@@ -11,7 +11,8 @@ Windows are not compared one by one:
    of long passages by counting digests, which Spark combines before it shuffles.
 3. What remains are contexts that share an anchor but differ somewhere, at the ends
    of passages. One context of each text is fetched, grouped by anchor and handed to the
-   caller's ``compare``, which finds the common windows of a group.
+   caller's ``compare``, which finds the common windows of a group. What it finds in a context
+   holds wherever the documents of the same id have that context.
 4. Where a group has more than ``most`` different contexts, its windows are counted
    one by one by their digests instead, spread over all tasks.
 """
@@ -136,7 +137,7 @@ def _anchor_rows(units: Units, window: int, gram: int):
     return run
 
 
-FETCHED = "key long, id long, tag long, first int, asked boolean, text binary, single boolean"
+FETCHED = "key long, id long, tag long, first int, asked boolean, text binary, single boolean, context binary"
 
 
 def _fetch(units: Units, window: int, most: int):
@@ -152,9 +153,10 @@ def _fetch(units: Units, window: int, most: int):
                 for w in wanted:
                     if w["contexts"] <= most:
                         part = normal[starts[w["first"]] : ends[w["last"] + window - 1]]
-                        out.append((w["key"], id_, tag, w["first"], w["asked"], part, False))
+                        out.append((w["key"], id_, tag, w["first"], w["asked"], part, False, w["context"]))
                     else:
-                        out += [(w["key"], id_, tag, at, w["asked"], xxh3_128_digest(normal[starts[at] : ends[at + window - 1]]), True)
+                        out += [(w["key"], id_, tag, at, w["asked"], xxh3_128_digest(normal[starts[at] : ends[at + window - 1]]), True,
+                                 w["context"])
                                 for at in range(w["first"], w["last"] + 1)]
                 if len(out) > 20_000:
                     yield _rows(out, FETCHED)
@@ -174,7 +176,7 @@ def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
                                       names=[name for name, _ in fields])
 
 
-SPANS = "id long, tag long, first int, last int"
+SPANS = "key long, context binary, id long, tag long, first int, last int"
 
 
 def _compare(units: Units, window: int, compare: Compare):
@@ -183,12 +185,12 @@ def _compare(units: Units, window: int, compare: Compare):
         out: list[tuple] = []
         for _, group in groupby(rows, key=lambda row: row[0]):
             group = list(group)
-            contexts = [Context(id_, asked, text, *units.cut([text])[:2]) for _, id_, _, _, asked, text, _ in group]
-            for (_, id_, tag, first, asked, _, _), found in zip(group, compare(contexts, window), strict=True):
+            contexts = [Context(id_, asked, text, *units.cut([text])[:2]) for _, id_, _, _, asked, text, *_ in group]
+            for (key, id_, tag, first, asked, _, _, context), found in zip(group, compare(contexts, window), strict=True):
                 if asked and found:
                     found = np.array(found)
                     breaks = np.flatnonzero(np.diff(found) != 1)
-                    out += [(id_, tag, first + a, first + b) for a, b in
+                    out += [(key, context, id_, tag, first + a, first + b) for a, b in
                             zip(found[[0, *(breaks + 1)]].tolist(), found[[*breaks, -1]].tolist(), strict=True)]
             if len(out) > 20_000:
                 yield _rows(out, SPANS)
@@ -210,28 +212,42 @@ def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, comp
                   "anchors")
     contexts = found.groupBy("key", "context").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "tag", "first", "last")).alias("at"))
-    again = contexts.where("n > 1").select("key", "context", F.col("at.id").alias("least"))
-    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a crowded key.
-    settled = found.join(again.hint("rebalance"), ["key", "context"])
-    settled = (settled.where("id > least") if earlier_only else settled).select("id", "tag", "first", "last")
-
     shared = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
     asked = F.lit(True) if earlier_only else F.col("n") == 1
+    # Named only where what is found in a context is passed on to its other places.
+    copied = F.when(F.col("n") > 1, F.col("context")) if earlier_only else F.lit(None).cast("binary")
     wanted = contexts.join(shared.hint("rebalance"), "key").select(
-        "at.id", "at.tag", F.struct("key", "at.first", "at.last", asked.alias("asked"), "contexts").alias("context"))
+        "at.id", "at.tag", F.struct("key", "at.first", "at.last", asked.alias("asked"), "contexts",
+                                    copied.alias("context")).alias("context"))
     wanted = wanted.groupBy("id", "tag").agg(F.collect_list("context").alias("wanted"))
     once = keyed.join(wanted, ["id", "tag"]).select("id", "tag", "text", "wanted")
     fetched = saved(once.mapInArrow(_fetch(units, window, most), FETCHED), "contexts")
 
     grouped = fetched.where("NOT single").repartition("key").sortWithinPartitions("key", "id", "first")
     compared = grouped.mapInArrow(_compare(units, window, compare), SPANS)
-    single = fetched.where("single").select("key", "id", "tag", "first", "asked", "text")
+    single = fetched.where("single").select("key", "context", "id", "tag", "first", "asked", "text")
     counted = single.groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
     counted = single.join(counted.where("n > 1").hint("rebalance"), ["key", "text"]).where("id > least" if earlier_only else "asked")
+    counted = counted.select("key", "context", "id", "tag", "first", F.col("first").alias("last"))
+
+    again = contexts.where("n > 1").select("key", "context", F.col("at.id").alias("least"), F.col("at.first").alias("begin"))
+    if earlier_only:
+        compared, counted = saved(compared, "compared"), saved(counted, "counted")
+        parts = compared.union(counted).where("context IS NOT NULL").groupBy("key", "context").agg(
+            F.collect_list(F.struct("first", "last")).alias("parts"))
+        again = again.join(parts, ["key", "context"], "left")
+        compared, counted = compared.where("context IS NULL"), counted.where("context IS NULL")
+    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a crowded key.
+    settled = found.join(again.hint("rebalance"), ["key", "context"])
+    if earlier_only:
+        moved = F.transform("parts", lambda s: F.struct((s["first"] - F.col("begin") + F.col("first")).alias("first"),
+                                                        (s["last"] - F.col("begin") + F.col("first")).alias("last")))
+        settled = settled.where("id > least OR parts IS NOT NULL").select(
+            "id", "tag", F.inline(F.when(F.col("id") > F.col("least"), F.array(F.struct("first", "last"))).otherwise(moved)))
+
     # Each kind is gathered by text on its own, so that Spark can split a crowded key of its join.
     of_text = lambda df: df.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    single_spans = counted.select("id", "tag", "first", F.col("first").alias("last"))
-    spans = of_text(settled).union(of_text(compared)).union(of_text(single_spans))
+    spans = of_text(settled).union(of_text(compared)).union(of_text(counted))
     spans = spans.groupBy("id", "tag").agg(F.flatten(F.collect_list("spans")).alias("spans"))
     return keyed.join(spans, ["id", "tag"], "left").select("id", "tag", "text", "spans")
 

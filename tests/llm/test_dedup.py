@@ -46,6 +46,17 @@ def test_passages_match_brute_force(passages, monkeypatch, most):
     assert {tuple(r) for r in substring_dedup.without_repeated_passages(docs, size).collect()} == want
 
 
+@pytest.mark.parametrize("most", [1, 1000])
+def test_passage_goes_from_every_copy_of_a_block(spark, monkeypatch, most):
+    monkeypatch.setattr(substring_dedup, "repeated_windows", lambda *a, **k: repeated_windows(*a, most=most, **k))
+    # Made-up words: an early document has the passage in other surroundings than the repeated blocks.
+    a, b, c, d, e, f, passage = ([f"{name}{i}" for i in range(60)] for name in "abcdefp")
+    rows = [(1, c + passage + d), (2, (a + passage + b) * 2), (None, e + passage + f), (None, ["x"] + e + passage + f)]
+    docs = spark.createDataFrame([(i, " ".join(words)) for i, words in rows], "doc_id long, text string")
+    kept = {r.kept for r in substring_dedup.without_repeated_passages(docs).collect()}
+    assert kept == {" ".join(words) for words in (c + passage + d, (a + b) * 2, e + f, ["x"] + e + f)}
+
+
 @pytest.mark.parametrize("most", [3, 1000])
 def test_strings_match_brute_force(passages, monkeypatch, most):
     rows, docs = passages
