@@ -111,8 +111,8 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 48) ->
 
 
 def near_components(prints: DataFrame, distance: int = 3) -> DataFrame:
-    """``bits, component_id``: the smallest ``doc_id`` among the documents that each
-    fingerprint is linked with, directly or through others."""
+    """``bits, component, component_id``: the smallest fingerprint that each is linked with,
+    directly or through others, and the smallest ``doc_id`` among the documents of all these."""
     first = prints.groupBy("bits").agg(F.min(id_or_last("doc_id")).alias("doc_id"))
     edges = [round(i * 64 / BLOCKS) for i in range(BLOCKS + 1)]
     masks = [((1 << high) - (1 << low)) for low, high in zip(edges[:-1], edges[1:], strict=True)]
@@ -127,25 +127,25 @@ def near_components(prints: DataFrame, distance: int = 3) -> DataFrame:
     members = first.join(labels, first["bits"] == labels["node"], "left").select(
         "bits", "doc_id", F.coalesce("component", "bits").alias("component"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest, "component").select("bits", "component_id")
+    return members.join(smallest, "component").select("bits", "component", "component_id")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
-    """``doc_id, tag, bits, component_id`` per document.
+    """``doc_id, tag, bits, component, component_id`` per document.
 
     Texts without words share the fingerprint 0 and are linked like any others.
     A document without an id comes last in its component.
     """
     prints = saved(fingerprints(docs, shingle), "fingerprints")
-    return prints.join(near_components(prints, distance), "bits").select("doc_id", "tag", "bits", "component_id")
+    return prints.join(near_components(prints, distance), "bits").select("doc_id", "tag", "bits", "component", "component_id")
 
 
 def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with the document of the smallest id of each component, columns unchanged."""
     found = near_duplicates(docs, shingle, distance).withColumn("id", id_or_last("doc_id"))
-    # One text stays, also where an id is repeated.
-    kept = found.where("id = component_id").groupBy("component_id").agg(F.min("tag").alias("tag"))
-    return keep_rows(docs, kept.withColumnRenamed("component_id", "id"))
+    # By component, as unrelated texts may share an id or have none.
+    kept = found.groupBy("component").agg(F.min(F.struct("id", "tag")).alias("first"))
+    return keep_rows(docs, kept.select("first.id", "first.tag"))
 
 
 def near_duplicates_job(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -124,6 +124,13 @@ def test_near_components_match_brute_force(spark):
     assert {i: got[signed(b)] for i, b in prints.items()} == {i: root(i) for i in prints}
 
 
+def test_unrelated_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (3, "nine ten eleven twelve"), (3, "red green blue"),
+            (4, "red green blue")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r.text for r in simhash.without_near_duplicates(docs).collect()) == sorted(t for _, t in rows[:4])
+
+
 def test_near_duplicates_leave_one(odd_documents):
     kept = simhash.without_near_duplicates(odd_documents)
     assert kept.columns == odd_documents.columns
