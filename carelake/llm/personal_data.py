@@ -4,7 +4,8 @@ Regular expressions propose spans; checks of length, range and check digits
 (Luhn for cards, remainder 97 for bank accounts) confirm them; words nearby
 raise the score of a span. Long random strings count as secrets only where such
 a word stands right before them. All patterns run in time linear in the text:
-none can start over inside a run that it has just failed on.
+none can start over inside a run that it has just failed on, except for bank accounts,
+whose runs are short.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGIT_RUN = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+(?![A-Za-z0-9])")
+IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+")
+WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
                     r"([A-Za-z0-9+/_.=-]{16,512})")
 
@@ -74,6 +76,24 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", max(at + 1, free))
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of bank account numbers.
+
+    Capitals and digits after an account look like more of it, so its end is sought
+    among the ends of words; the last one that the check digits confirm counts.
+    """
+    run = IBAN.search(text)
+    while run:
+        start, after = run.start(), run.start() + 1
+        for end in range(run.end(), start + 14, -1):
+            account = text[start:end].replace(" ", "")
+            if len(account) >= 15 and WORD_END.match(text, end) and mod_97(account):
+                yield start, end
+                after = end
+                break
+        run = IBAN.search(text, after)
+
+
 def _ip(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or "0") <= 255 for part in text.split("."))
 
@@ -87,17 +107,13 @@ def _phone(text: str) -> bool:
     return 9 <= sum(c.isdigit() for c in text) <= 15
 
 
-def _iban(text: str) -> bool:
-    return mod_97(text.replace(" ", ""))
-
-
 CONFIRM: dict[str, tuple[re.Pattern, Callable[[str], bool]]] = {
-    "ip": (IP, _ip), "card": (DIGIT_RUN, _card), "phone": (PHONE, _phone), "iban": (IBAN, _iban)}
+    "ip": (IP, _ip), "card": (DIGIT_RUN, _card), "phone": (PHONE, _phone)}
 
 
 def find(text: str) -> list[Span]:
     """(start, end, kind, score) by start, then in the order of ``KINDS``; positions count characters."""
-    found = [(a, b, "email") for a, b in emails(text)]
+    found = [(a, b, "email") for a, b in emails(text)] + [(a, b, "iban") for a, b in accounts(text)]
     for kind, (pattern, confirm) in CONFIRM.items():
         found += [(*m.span(), kind) for m in pattern.finditer(text) if confirm(m[0])]
     if "=" in text or ":" in text:

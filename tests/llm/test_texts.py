@@ -32,6 +32,16 @@ def test_masking_and_scores():
     assert personal_data.find("GB82 WEST 1234 5698 7654 33") == []
 
 
+def test_accounts_end_where_other_words_begin():
+    # Made-up accounts.
+    one, two = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000"
+    for text in ("{} Please pay", "{} BIC NWBKGB2L", "{} 17 May", "AB12 3456 7890 1234 {} now", "{}"):
+        found = [text.format(one)[a:b] for a, b, kind, _ in personal_data.find(text.format(one)) if kind == "iban"]
+        assert found == [one]
+    assert personal_data.masked(f"{one} {two} {one}") == "[IBAN] [IBAN] [IBAN]"
+    assert list(personal_data.accounts(one + "x")) == []
+
+
 def test_personal_data_of_odd_documents(odd_documents, no_documents):
     clean = personal_data.without_personal_data(odd_documents)
     assert clean.columns == odd_documents.columns and clean.count() == odd_documents.count()
