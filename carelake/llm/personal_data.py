@@ -32,7 +32,7 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}+")
 WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
 SECRET = re.compile(r"(?i)\b(?:token|secret|password|passwd|api[_-]?key|access[_-]?key)\b[\"']?\s{0,3}[:=]\s{0,3}[\"']?"
-                    r"([A-Za-z0-9+/_.=-]{16,512})")
+                    r"([A-Za-z0-9+/_.=-]{16,}+)")
 
 # Words that make a kind likelier when they stand within CONTEXT characters before the span.
 CONTEXT = 40

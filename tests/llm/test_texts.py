@@ -42,6 +42,11 @@ def test_accounts_end_where_other_words_begin():
     assert list(personal_data.accounts(one + "x")) == []
 
 
+def test_long_secrets_are_masked_whole():
+    # Made-up token.
+    assert personal_data.masked("token=" + "aB3." * 400 + " end") == "token=[SECRET] end"
+
+
 def test_personal_data_of_odd_documents(odd_documents, no_documents):
     clean = personal_data.without_personal_data(odd_documents)
     assert clean.columns == odd_documents.columns and clean.count() == odd_documents.count()
