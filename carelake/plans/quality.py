@@ -79,8 +79,9 @@ def quarantine_care_events(
         "care_event_id", "resident_id", "facility_id", "event_date", F.explode("reasons").alias("reason"))
     catalog.replace_table(quarantine, quarantine_table)
     # The quarantine is small, so the clean events are all those that it does not name.
-    named = spark.table(quarantine_table).select("care_event_id")
-    clean = distinct_by(care_events, "care_event_id").join(named, "care_event_id", "left_anti")
+    named = spark.table(quarantine_table).select(F.col("care_event_id").alias("named_id"))
+    clean = distinct_by(care_events, "care_event_id").join(
+        named, F.col("care_event_id").eqNullSafe(F.col("named_id")), "left_anti")
     catalog.replace_table(clean.select(*care_events.columns), clean_table)
     return spark.table(quarantine_table)
 

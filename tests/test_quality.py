@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from carelake.plans import quality as q
 from tests.helpers import assert_same, duck
@@ -23,6 +24,14 @@ def test_matches_reference_sql(spark, sf01, job, sql):
     assert_same(job(spark, sf01), sf01, sql)
 
 
+def test_bad_event_without_an_id_is_not_clean(spark, sf001):
+    events = spark.read.parquet(f"{sf001}/care_events.parquet").limit(1).withColumns(
+        {"care_event_id": F.lit(None).cast("long"), "event_type": F.lit(None).cast("string")})
+    residents = spark.read.parquet(f"{sf001}/residents.parquet")
+    quarantine = q.quarantine_care_events(events, residents, "silver.no_id_clean", "silver.no_id_quarantine")
+    assert quarantine.count() > 0 and spark.table("silver.no_id_clean").count() == 0
+
+
 def test_quarantine_and_clean_partition_the_events(spark, sf01):
     quarantine = q.quarantine_care_events_job(spark, sf01)
     assert_same(quarantine, sf01, q.QUARANTINE_CARE_EVENTS_SQL)
