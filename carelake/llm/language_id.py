@@ -55,6 +55,8 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Per text its language, cosine (0 to 1) and number of trigrams; ``und`` for texts without a letter."""
         counts = trigram_counts(texts)
+        if not self.languages:
+            return [UNDETERMINED] * len(counts), np.zeros(len(counts)), counts.sum(1)
         vectors = counts * self.weights
         norms = np.linalg.norm(vectors, axis=1)
         cosine = (vectors @ self.centroids.T) / np.maximum(norms, 1e-12)[:, None]
@@ -69,12 +71,14 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, round
     """Fit on about ``per_language`` texts of each language in ``labelled`` (``doc_id, text, lang``).
 
     The sample is bounded by that parameter and chosen by a hash of the id, so it
-    is the same in every run; everything else in this module reads all rows.
+    is the same in every run; everything else in this module reads all rows. Without
+    a labelled text the model knows no language.
     """
+    nothing = LanguageModel([], np.zeros((0, BINS), np.float32), np.ones(BINS, np.float32))
     sizes = {r["lang"]: r["n"] for r in labelled.where("lang IS NOT NULL").groupBy("lang")
              .agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        raise ValueError("no labelled documents to learn from")
+        return nothing
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     drawn = F.pmod(F.xxhash64(F.col("doc_id")), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000
     rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & drawn).select(
@@ -97,7 +101,7 @@ def train(labelled: DataFrame, per_language: int = 400, clusters: int = 4, round
         names += [language] * len(centres)
         centroids.append(centres)
     if not names:
-        raise ValueError("no labelled document has a letter to learn from")
+        return nothing
     return LanguageModel(names, np.concatenate(centroids).astype(np.float32), weights)
 
 
@@ -121,12 +125,15 @@ def with_known_language(docs: DataFrame, model: LanguageModel, least: float = 0.
     """The rows of ``docs`` whose text has a letter and is near a centroid, columns unchanged.
 
     Texts of ``enough`` trigrams need a cosine of ``least``. Shorter texts match few of a
-    centroid's trigrams however well they fit, so they need proportionally less.
+    centroid's trigrams however well they fit, so they need proportionally less. Fails on texts
+    where the model knows no language, as all of them would go.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", 2 << 20):
+            if not shared.value.languages:
+                raise ValueError("no labelled documents to learn a language from")
             for start in range(0, part.num_rows, 512):
                 batch = part.slice(start, 512)
                 languages, scores, trigrams = shared.value.predict(batch.column("text"))

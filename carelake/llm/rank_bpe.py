@@ -107,6 +107,9 @@ class RankEncoder:
         with open(ranks_file, "rb") as file:
             tokens = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.vocabulary = Vocabulary(tokens)
+        # Merging begins with single bytes and pairs of them: their ranks by value.
+        self.single = [tokens[bytes([b])] for b in range(256)]
+        self.pairs = [[tokens.get(bytes([a, b])) for b in range(256)] for a in range(256)]
         self.pattern = regex.compile(SPLIT)
         self.kinds = CharacterKinds()
         by_rank = {rank: token for token, rank in tokens.items()}
@@ -124,28 +127,25 @@ class RankEncoder:
         spans = (m.span() for m in self.pattern.finditer(characters.translate(self.kinds)))
         return [characters[start:end].encode() for start, end in spans]
 
-    def merge(self, piece: bytes) -> list[int]:
+    def merge(self, piece: bytes) -> tuple[int, ...]:
         """The ranks of a piece that is no token itself."""
-        rank, size = self.vocabulary.rank, len(piece)
-        ends = list(range(1, size + 1))  # of the part that starts here; 0 where none does any more
+        rank, size, pairs = self.vocabulary.rank, len(piece), self.pairs
+        ranks = [self.single[b] for b in piece]  # of the part that starts here; -1 where none does any more
+        ends = list(range(1, size + 1))
         starts = list(range(-1, size))  # of the part that ends here
-        heap = [(joint, at, at + 2) for at in range(size - 1) if (joint := rank(piece[at : at + 2])) is not None]
+        heap = [(joint, at, at + 2) for at in range(size - 1) if (joint := pairs[piece[at]][piece[at + 1]]) is not None]
         heapify(heap)
         while heap:
-            _, start, end = heappop(heap)
+            joined, start, end = heappop(heap)
             middle = ends[start]
-            if not middle or middle == size or ends[middle] != end:
+            if ranks[start] < 0 or middle == size or ends[middle] != end:
                 continue  # one of its parts has been joined with another one
-            ends[start], ends[middle], starts[end] = end, 0, start
+            ranks[start], ranks[middle], ends[start], starts[end] = joined, -1, end, start
             if start and (joint := rank(piece[starts[start] : end])) is not None:
                 heappush(heap, (joint, starts[start], end))
             if end < size and (joint := rank(piece[start : ends[end]])) is not None:
                 heappush(heap, (joint, start, ends[end]))
-        out, at = [], 0
-        while at < size:
-            out.append(rank(piece[at : ends[at]]))
-            at = ends[at]
-        return out
+        return tuple(r for r in ranks if r >= 0)
 
     def encode_word(self, word: bytes) -> list[int]:
         out: list[int] = []

@@ -3,18 +3,17 @@
 A text is a sequence of units (bytes or words). A window is ``window`` units in a row.
 Windows are not compared one by one:
 
-1. Each window points to one *anchor*, the run of ``gram`` units in it with the
-   smallest hash. Equal windows have equal anchors at the same place, and neighbouring
-   windows mostly share theirs, so a corpus has far fewer anchors than windows.
-2. The *context* of an anchor is the text that its windows cover. Where a whole
-   context occurs again, all its windows do. This settles copies and the inside
-   of long passages by counting digests, which Spark combines before it shuffles.
-3. What remains are contexts that share an anchor but differ somewhere, at the ends
-   of passages. One context of each text is fetched, grouped by anchor and handed to the
-   caller's ``compare``, which finds the common windows of a group. What it finds in a context
-   holds wherever the documents of the same id have that context.
-4. Where a group has more than ``most`` different contexts, its windows are counted
-   one by one by their digests instead, spread over all tasks.
+1. Each window points to one *anchor*, a run of units in it with the smallest hash.
+   Equal windows have anchors of equal hash, and neighbouring windows mostly share theirs,
+   so a corpus has far fewer anchors than windows.
+2. The *context* of an anchor is the text that its windows cover. Equal contexts stand for
+   each other: of each, only the first place is looked at, and one other place.
+3. The contexts that share an anchor are handed to the caller's ``compare``, which finds
+   their common windows. What it finds in a context holds wherever that context stands.
+4. Where more than ``CROWD`` contexts share an anchor, they are treated like a corpus of their own,
+   with longer anchors. These tell apart what only a shorter one had in common, so each context
+   is cut into a few parts, and again only where many differ: at the ends of common passages.
+   The longest anchors are whole windows, which only equal windows share.
 """
 
 from __future__ import annotations
@@ -27,13 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
+from xxhash import xxh3_64_intdigest
 
-from carelake.llm.documents import id_or_last, saved, slices, text_tag, texts_of
+from carelake.llm.documents import id_or_last, saved, slices, text_or_empty, text_tag
 
 FACTOR = 0x9E3779B97F4A7C15
 WHOLE = 1 << 64
 PLACES = 30  # bits of a packed anchor that hold its place
+CROWD = 1000
 
 
 @dataclass(frozen=True)
@@ -62,8 +62,9 @@ class Units:
 
     words: bool
 
-    def normal(self, text: str) -> bytes:
-        return b" ".join(text.encode().split()) if self.words else text.encode()
+    def normal(self, text: str | bytes) -> bytes:
+        text = text.encode() if isinstance(text, str) else text
+        return b" ".join(text.split()) if self.words else text
 
     def cut(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of all units in the joined texts, and how many units precede each text."""
@@ -87,19 +88,24 @@ class Units:
 
 
 def anchors(hashes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """First and last window of each anchor, and the anchor's hash. ``gram`` is a power of two."""
+    """First and last window of each anchor of ``gram`` units, and the anchor's hash."""
     none = np.zeros(0, np.int64)
     count = len(hashes) - window + 1
     if count <= 0:
         return none, none, none
     run, length = hashes, 1
     while length < gram:
-        run = run[:-length] * np.uint64(pow(FACTOR, 3 * length, WHOLE)) + run[length:]
-        length *= 2
+        step = min(length, gram - length)
+        run = run[:-step] * np.uint64(pow(FACTOR, 3 * length, WHOLE)) + run[step:]
+        length += step
     run = (run ^ (run >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     run ^= run >> np.uint64(32)
-    least = run & ~np.uint64((1 << PLACES) - 1) | np.arange(len(run), dtype=np.uint64)
-    span, length = window - gram + 1, 1
+    span = window - gram + 1
+    # Of equal hashes, one at a round place is taken, so that in a text of one letter many windows share it.
+    place = np.arange(len(run), dtype=np.uint64)
+    uneven = (place & np.uint64((1 << span.bit_length() - 1) - 1)) != 0
+    least = run & ~np.uint64((1 << PLACES) - 1) | uneven.astype(np.uint64) << np.uint64(PLACES - 1) | place
+    length = 1
     while 2 * length <= span:
         least = np.minimum(least[:-length], least[length:])
         length *= 2
@@ -114,54 +120,52 @@ def anchors(hashes: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> t
     first = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
     last = np.append(first[1:], count) - 1
     first, last = first[inside[first]], last[inside[first]]
-    return first, last, run[(least[first] & np.uint64((1 << PLACES) - 1)).astype(np.int64)].view(np.int64)
+    return first, last, run[(least[first] & np.uint64((1 << PLACES - 1) - 1)).astype(np.int64)].view(np.int64)
+
+
+ANCHORS = "id long, tag long, key long, context long, first int, last int"
 
 
 def _anchor_rows(units: Units, window: int, gram: int):
+    """Anchors with their first and last windows; ``context`` and ``key`` together are a digest of 128 bits."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 2 << 20):
-            texts = [units.normal(t) for t in texts_of(batch)]
+            texts = [units.normal(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
             joined = b"".join(texts)
             starts, ends, bounds = units.cut(texts)
             first, last, key = anchors(units.hashes(np.frombuffer(joined, np.uint8), starts, ends), bounds, window, gram)
             row = np.searchsorted(bounds, first, "right") - 1
             view = memoryview(joined)
-            digests = [xxh3_128_digest(view[a:b]) for a, b in
-                       zip(starts[first].tolist(), ends[last + window - 1].tolist(), strict=True)]
+            digests = np.fromiter((xxh3_64_intdigest(view[a:b]) for a, b in
+                                   zip(starts[first].tolist(), ends[last + window - 1].tolist(), strict=True)), np.uint64, len(first))
             rows = pa.array(row)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id").take(rows), "tag": batch.column("tag").take(rows), "key": pa.array(key),
-                "context": pa.array(digests, pa.binary()), "first": pa.array((first - bounds[row]).astype(np.int32)),
+                "context": pa.array(digests.view(np.int64)), "first": pa.array((first - bounds[row]).astype(np.int32)),
                 "last": pa.array((last - bounds[row]).astype(np.int32))})
 
     return run
 
 
-FETCHED = "key long, id long, tag long, first int, asked boolean, text binary, single boolean, context binary"
+CONTEXTS = "key long, context long, id long, later boolean, least long, asked boolean, crowd long, text binary"
 
 
-def _fetch(units: Units, window: int, most: int):
-    """Texts of the contexts listed for each document; digests of single windows for crowded anchors."""
+def _fetch(units: Units, window: int):
+    """Texts of the contexts listed for each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             out: list[tuple] = []
-            for text, id_, tag, wanted in zip(texts_of(batch), *(batch.column(c).to_pylist() for c in ("id", "tag", "wanted")),
-                                              strict=True):
+            for text, id_, wanted in zip(*(batch.column(c).to_pylist() for c in ("text", "id", "wanted")), strict=True):
                 normal = units.normal(text)
                 starts, ends, _ = units.cut([normal])
-                for w in wanted:
-                    if w["contexts"] <= most:
-                        part = normal[starts[w["first"]] : ends[w["last"] + window - 1]]
-                        out.append((w["key"], id_, tag, w["first"], w["asked"], part, False, w["context"]))
-                    else:
-                        out += [(w["key"], id_, tag, at, w["asked"], xxh3_128_digest(normal[starts[at] : ends[at + window - 1]]), True,
-                                 w["context"])
-                                for at in range(w["first"], w["last"] + 1)]
+                out += [(w["key"], w["context"], id_, w["later"], w["least"], w["asked"], w["crowd"],
+                         normal[starts[w["first"]] : ends[w["last"] + window - 1]]) for w in wanted]
                 if len(out) > 20_000:
-                    yield _rows(out, FETCHED)
+                    yield _rows(out, CONTEXTS)
                     out = []
-            yield _rows(out, FETCHED)
+            yield _rows(out, CONTEXTS)
 
     return run
 
@@ -176,7 +180,7 @@ def _rows(rows: list[tuple], schema: str) -> pa.RecordBatch:
                                       names=[name for name, _ in fields])
 
 
-SPANS = "key long, context binary, id long, tag long, first int, last int"
+SPANS = "key long, context long, later boolean, least long, first int, last int"
 
 
 def _compare(units: Units, window: int, compare: Compare):
@@ -185,12 +189,12 @@ def _compare(units: Units, window: int, compare: Compare):
         out: list[tuple] = []
         for _, group in groupby(rows, key=lambda row: row[0]):
             group = list(group)
-            contexts = [Context(id_, asked, text, *units.cut([text])[:2]) for _, id_, _, _, asked, text, *_ in group]
-            for (key, id_, tag, first, asked, _, _, context), found in zip(group, compare(contexts, window), strict=True):
+            contexts = [Context(id_, asked, text, *units.cut([text])[:2]) for _, _, id_, _, _, asked, _, text in group]
+            for (key, context, _, later, least, asked, _, _), found in zip(group, compare(contexts, window), strict=True):
                 if asked and found:
                     found = np.array(found)
                     breaks = np.flatnonzero(np.diff(found) != 1)
-                    out += [(key, context, id_, tag, first + a, first + b) for a, b in
+                    out += [(key, context, later, least, a, b) for a, b in
                             zip(found[[0, *(breaks + 1)]].tolist(), found[[*breaks, -1]].tolist(), strict=True)]
             if len(out) > 20_000:
                 yield _rows(out, SPANS)
@@ -200,55 +204,59 @@ def _compare(units: Units, window: int, compare: Compare):
     return run
 
 
-def repeated_windows(docs: DataFrame, units: Units, window: int, gram: int, compare: Compare,
-                     earlier_only: bool, most: int = 1000) -> DataFrame:
+def _repeats(texts: DataFrame, units: Units, window: int, span: int, compare: Compare, earlier_only: bool) -> DataFrame:
+    """``id, tag, spans`` of the rows of ``texts`` (``id, tag, text``) with windows that occur again.
+
+    ``span`` is the greatest number of windows that may share an anchor.
+    """
+    found = saved(texts.mapInArrow(_anchor_rows(units, window, window + 1 - span), ANCHORS), "anchors")
+    place = F.struct("id", "tag", "first", "last")
+    contexts = found.groupBy("key", "context").agg(
+        F.count(F.lit(1)).alias("n"), F.min(place).alias("place"), F.max(place).alias("other"))
+    # Where only earlier documents count, the first place of a context may differ from all later ones.
+    second = F.expr("other.id > place.id" if earlier_only else "other <> place")
+    contexts = contexts.withColumn("second", second)
+    shared = contexts.groupBy("key").agg(
+        F.sum("n").alias("n"), F.min("place.id").alias("lowest"), F.max("other.id").alias("highest"),
+        (F.count(F.lit(1)) + F.count_if("second")).alias("crowd")).where("lowest < highest" if earlier_only else "n > 1")
+    look = lambda at, later: F.struct(
+        "key", "context", F.col(f"{at}.id").alias("id"), F.col(f"{at}.tag").alias("tag"), F.col(f"{at}.first").alias("first"),
+        F.col(f"{at}.last").alias("last"), F.lit(later).alias("later"), F.col("place.id").alias("least"),
+        F.lit(earlier_only or not later).alias("asked"), "crowd")
+    looks = F.when(F.col("second"), F.array(look("place", False), look("other", True))).otherwise(F.array(look("place", False)))
+    wanted = contexts.join(shared.select("key", "crowd").hint("rebalance"), "key").select(F.inline(looks))
+    wanted = wanted.groupBy("id", "tag").agg(F.collect_list(F.struct(
+        "key", "context", "first", "last", "later", "least", "asked", "crowd")).alias("wanted"))
+    fetched = saved(texts.join(wanted, ["id", "tag"]).select("id", "text", "wanted").mapInArrow(_fetch(units, window), CONTEXTS),
+                    "contexts")
+
+    # Only equal windows share the longest anchors, so those never crowd.
+    bounded = F.lit(span == 1) | (F.col("crowd") <= CROWD)
+    grouped = fetched.where(bounded).repartition("key").sortWithinPartitions("key", "id", "later", "context")
+    spans = grouped.mapInArrow(_compare(units, window, compare), SPANS)
+    crowded = fetched.where(~bounded).withColumn("tag", F.xxhash64("key", "context", "later"))
+    if not crowded.isEmpty():
+        inner = _repeats(crowded.select("id", "tag", "text"), units, window, max(1, span // 8), compare, earlier_only)
+        spans = spans.union(crowded.where("asked").join(inner, ["id", "tag"]).select(
+            "key", "context", "later", "least", F.inline("spans")))
+    spans = spans.groupBy("key", "context").agg(
+        F.min("least").alias("least"), F.collect_set(F.struct("later", "first", "last")).alias("parts"))
+    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a crowded key.
+    here = found.withColumnRenamed("first", "begin").drop("last").join(spans.hint("rebalance"), ["key", "context"])
+    here = here.select("id", "tag", "begin", "least", F.inline("parts")).where(
+        "later = (id > least)" if earlier_only else "true")
+    return here.groupBy("id", "tag").agg(F.collect_list(F.struct(
+        (F.col("begin") + F.col("first")).alias("first"), (F.col("begin") + F.col("last")).alias("last"))).alias("spans"))
+
+
+def repeated_windows(docs: DataFrame, units: Units, window: int, compare: Compare, earlier_only: bool) -> DataFrame:
     """``id, tag, text, spans`` per row of ``docs``; spans are first and last windows that occur again.
 
     With ``earlier_only`` an occurrence counts only in a document with a smaller id,
     else anywhere else, in the same text too. Rows without an id come last.
     """
-    keyed = docs.select(id_or_last("doc_id").alias("id"), text_tag().alias("tag"), "text")
-    found = saved(keyed.mapInArrow(_anchor_rows(units, window, gram), "id long, tag long, key long, context binary, first int, last int"),
-                  "anchors")
-    contexts = found.groupBy("key", "context").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "tag", "first", "last")).alias("at"))
-    shared = contexts.groupBy("key").agg(F.count(F.lit(1)).alias("contexts")).where("contexts > 1")
-    asked = F.lit(True) if earlier_only else F.col("n") == 1
-    # Named only where what is found in a context is passed on to its other places.
-    copied = F.when(F.col("n") > 1, F.col("context")) if earlier_only else F.lit(None).cast("binary")
-    wanted = contexts.join(shared.hint("rebalance"), "key").select(
-        "at.id", "at.tag", F.struct("key", "at.first", "at.last", asked.alias("asked"), "contexts",
-                                    copied.alias("context")).alias("context"))
-    wanted = wanted.groupBy("id", "tag").agg(F.collect_list("context").alias("wanted"))
-    once = keyed.join(wanted, ["id", "tag"]).select("id", "tag", "text", "wanted")
-    fetched = saved(once.mapInArrow(_fetch(units, window, most), FETCHED), "contexts")
-
-    grouped = fetched.where("NOT single").repartition("key").sortWithinPartitions("key", "id", "first")
-    compared = grouped.mapInArrow(_compare(units, window, compare), SPANS)
-    single = fetched.where("single").select("key", "context", "id", "tag", "first", "asked", "text")
-    counted = single.groupBy("key", "text").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("least"))
-    counted = single.join(counted.where("n > 1").hint("rebalance"), ["key", "text"]).where("id > least" if earlier_only else "asked")
-    counted = counted.select("key", "context", "id", "tag", "first", F.col("first").alias("last"))
-
-    again = contexts.where("n > 1").select("key", "context", F.col("at.id").alias("least"), F.col("at.first").alias("begin"))
-    if earlier_only:
-        compared, counted = saved(compared, "compared"), saved(counted, "counted")
-        parts = compared.union(counted).where("context IS NOT NULL").groupBy("key", "context").agg(
-            F.collect_list(F.struct("first", "last")).alias("parts"))
-        again = again.join(parts, ["key", "context"], "left")
-        compared, counted = compared.where("context IS NULL"), counted.where("context IS NULL")
-    # Dealt anew, so that both sides of the join are shuffled for it and Spark can split a crowded key.
-    settled = found.join(again.hint("rebalance"), ["key", "context"])
-    if earlier_only:
-        moved = F.transform("parts", lambda s: F.struct((s["first"] - F.col("begin") + F.col("first")).alias("first"),
-                                                        (s["last"] - F.col("begin") + F.col("first")).alias("last")))
-        settled = settled.where("id > least OR parts IS NOT NULL").select(
-            "id", "tag", F.inline(F.when(F.col("id") > F.col("least"), F.array(F.struct("first", "last"))).otherwise(moved)))
-
-    # Each kind is gathered by text on its own, so that Spark can split a crowded key of its join.
-    of_text = lambda df: df.groupBy("id", "tag").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
-    spans = of_text(settled).union(of_text(compared)).union(of_text(counted))
-    spans = spans.groupBy("id", "tag").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    keyed = docs.select(id_or_last("doc_id").alias("id"), text_tag().alias("tag"), text_or_empty().alias("text"))
+    spans = _repeats(keyed, units, window, 1 + 2 * window // 3, compare, earlier_only)
     return keyed.join(spans, ["id", "tag"], "left").select("id", "tag", "text", "spans")
 
 

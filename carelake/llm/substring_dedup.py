@@ -73,7 +73,7 @@ def without_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFram
                 "doc_id": batch.column("id"), "n_words": pa.array(sizes, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "kept": pa.array(kept, pa.binary()).cast(pa.string())})
 
-    found = repeated_windows(docs, WORDS, window, 16, parse, earlier_only=True)
+    found = repeated_windows(docs, WORDS, window, parse, earlier_only=True)
     return found.mapInArrow(run, "doc_id long, n_words long, n_removed long, kept string").withColumn(
         "doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 

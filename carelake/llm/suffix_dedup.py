@@ -99,7 +99,7 @@ def without_repeated_strings(docs: DataFrame, window: int = WINDOW) -> DataFrame
                 "doc_id": batch.column("id"), "n_bytes": pa.array(sizes, pa.int64()), "n_removed": pa.array(removed, pa.int64()),
                 "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    found = repeated_windows(docs, BYTES, window, 128, common_windows, earlier_only=False)
+    found = repeated_windows(docs, BYTES, window, common_windows, earlier_only=False)
     return found.mapInArrow(run, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumn(
         "doc_id", F.nullif("doc_id", F.lit(LAST_ID)))
 

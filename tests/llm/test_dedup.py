@@ -6,8 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from carelake.llm import exact_dedup, simhash, substring_dedup, suffix_dedup
-from carelake.llm.repeats import repeated_windows
+from carelake.llm import exact_dedup, repeats, simhash, substring_dedup, suffix_dedup
 
 
 @pytest.fixture(scope="module")
@@ -25,11 +24,10 @@ def passages(spark):
     return rows, spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
 
 
-@pytest.mark.parametrize("most", [3, 1000])
-def test_passages_match_brute_force(passages, monkeypatch, most):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_passages_match_brute_force(passages, monkeypatch, crowd):
     rows, docs = passages
-    monkeypatch.setattr(substring_dedup, "repeated_windows",
-                        lambda d, units, window, gram, *a, **k: repeated_windows(d, units, window, 4, *a, most=most, **k))
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     size, first = 10, {}
     words = {i: re.findall(r"[^\x20\x09-\x0D]+", t or "") for i, t in rows}
     order = lambda i: (i is None, i or 0)
@@ -46,9 +44,9 @@ def test_passages_match_brute_force(passages, monkeypatch, most):
     assert {tuple(r) for r in substring_dedup.without_repeated_passages(docs, size).collect()} == want
 
 
-@pytest.mark.parametrize("most", [1, 1000])
-def test_passage_goes_from_every_copy_of_a_block(spark, monkeypatch, most):
-    monkeypatch.setattr(substring_dedup, "repeated_windows", lambda *a, **k: repeated_windows(*a, most=most, **k))
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_passage_goes_from_every_copy_of_a_block(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     # Made-up words: an early document has the passage in other surroundings than the repeated blocks.
     a, b, c, d, e, f, passage = ([f"{name}{i}" for i in range(60)] for name in "abcdefp")
     rows = [(1, c + passage + d), (2, (a + passage + b) * 2), (None, e + passage + f), (None, ["x"] + e + passage + f)]
@@ -57,11 +55,10 @@ def test_passage_goes_from_every_copy_of_a_block(spark, monkeypatch, most):
     assert kept == {" ".join(words) for words in (c + passage + d, (a + b) * 2, e + f, ["x"] + e + f)}
 
 
-@pytest.mark.parametrize("most", [3, 1000])
-def test_strings_match_brute_force(passages, monkeypatch, most):
+@pytest.mark.parametrize("crowd", [3, 1000])
+def test_strings_match_brute_force(passages, monkeypatch, crowd):
     rows, docs = passages
-    monkeypatch.setattr(suffix_dedup, "repeated_windows",
-                        lambda d, units, window, gram, *a, **k: repeated_windows(d, units, window, 8, *a, most=most, **k))
+    monkeypatch.setattr(repeats, "CROWD", crowd)
     size, places = 30, defaultdict(int)
     texts = {i: (t or "").encode() for i, t in rows}
     for t in texts.values():
@@ -78,6 +75,19 @@ def test_strings_match_brute_force(passages, monkeypatch, most):
     assert {(*r[:4], bytes(r.kept)) for r in found} == want
 
 
+def test_common_passages_and_long_periods_take_few_rows(spark):
+    """A passage in very many texts is cut into few parts each; a text of one letter has few anchors."""
+    draw = random.Random(8)
+    letters = lambda n: "".join(draw.choices("abcdefgh", k=n))
+    passage = letters(450)
+    docs = spark.createDataFrame([(i, letters(300) + passage + letters(300)) for i in range(1100)], "doc_id long, text string")
+    found = suffix_dedup.without_repeated_strings(docs).collect()
+    assert {r.n_removed for r in found} <= set(range(450, 480)) and len(found) == 1100
+    same = np.full(1_000_000, 97, np.uint8)
+    first, _, _ = repeats.anchors(suffix_dedup.BYTES.hashes(same, None, None), np.array([0, len(same)]), 400, 134)
+    assert len(first) < 10_000
+
+
 def test_odd_documents_keep_their_rows(odd_documents, no_documents):
     for operator in (substring_dedup.without_repeated_passages, suffix_dedup.without_repeated_strings,
                      exact_dedup.exact_duplicates, simhash.near_duplicates):
