@@ -9,8 +9,8 @@ Reading follows the service's paging rules: pages are taken in offset
 order, one per offset, starting at offset 0; reading stops when no page
 exists at the next offset, at an empty page, after a page shorter than its
 requested size, or once ``limit`` records have been read (0 = no limit).
-All of this is computed with joins and aggregates over the page index; the
-bodies are parsed in parallel, one page per row.
+The pages to read are found by joins over their offsets; the bodies are parsed in
+parallel, one page per row.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carelake.session import reliable_checkpoint
 from carelake.sources.schemas import PROVIDER_RECORD_FIELDS
 
 _RECORDS = T.ArrayType(T.MapType(T.StringType(), T.StringType(), True))
@@ -41,38 +42,39 @@ def _with_records(pages: DataFrame) -> DataFrame:
     )
 
 
+def _chain(index: DataFrame) -> list[tuple[int, int, int]]:
+    """The pages that a reader gets to from offset 0: first and last offset of each run, and its step.
+
+    A run is made of full pages of one size, each at the end of the one before. Its end
+    is found by a join, so there is one step here per change of the page size, not per page.
+    """
+    runs, at = [], 0
+    while True:
+        page = index.where(F.col("page_offset") == at).first()
+        if page is None or page["n_records"] == 0:
+            return runs
+        size = page["page_size"]
+        if size <= 0 or page["n_records"] < size:
+            return [*runs, (at, at, 1)]
+        full = index.where((F.col("page_size") == size) & (F.col("n_records") >= size) & (F.col("page_offset") >= at)
+                           & ((F.col("page_offset") - at) % size == 0)).select("page_offset")
+        followed = full.select((F.col("page_offset") - size).alias("page_offset"))
+        last = full.join(followed, "page_offset", "left_anti").agg(F.min("page_offset")).first()[0]
+        runs.append((at, last, size))
+        at = last + size
+
+
 def readable_pages(pages: DataFrame) -> DataFrame:
     """The pages a sequential reader would consume, with their parsed records.
 
-    A page with a body that is no JSON array fails the reading; only an empty
-    array or body ends it.
+    Pages that no request of such a reader asks for are left out, whatever they hold. A page
+    with a body that is no JSON array fails the reading; only an empty array or body ends it.
     """
     parsed = _with_records(unique_pages(pages))
-    index = parsed.select("page_offset", "page_size", "n_records")
-    nxt = index.select(F.col("page_offset").alias("next_offset"), F.lit(True).alias("has_next"))
-    # A page ends the reading if it is empty, short, or has no successor page.
-    ends = index.join(
-        nxt, F.col("next_offset") == F.col("page_offset") + F.col("page_size"), "left"
-    ).select(
-        "page_offset",
-        F.when(F.col("n_records") == 0, F.col("page_offset"))
-        .when(
-            (F.col("n_records") < F.col("page_size")) | F.col("has_next").isNull(),
-            F.col("page_offset") + 1,
-        )
-        .alias("end_offset"),
-    )
-    # Pages are only reachable from offset 0 through full pages; the first
-    # end on that chain is the smallest end at or after offset 0. The stop is
-    # one number, computed from the page index alone.
-    row = ends.agg(
-        F.min(F.when(F.col("page_offset") >= 0, F.col("end_offset"))).alias("stop"),
-        F.max((F.col("page_offset") == 0).cast("int")).alias("has_first"),
-    ).first()
-    stop = row["stop"] if row["has_first"] else 0
-    if stop is None:
-        stop = 0
-    return parsed.where((F.col("page_offset") >= 0) & (F.col("page_offset") < F.lit(stop)))
+    reached = F.lit(False)
+    for first, last, step in _chain(reliable_checkpoint(parsed.select("page_offset", "page_size", "n_records"))):
+        reached |= F.col("page_offset").between(first, last) & ((F.col("page_offset") - first) % step == 0)
+    return parsed.where(reached)
 
 
 def provider_records(

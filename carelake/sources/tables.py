@@ -16,17 +16,17 @@ from carelake.sources.schemas import ALL_TABLES
 
 
 def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select the schema's columns in order, cast to the declared types."""
+    """Select the schema's columns in order, cast to the declared types. Fails if one is missing:
+    read as NULLs, a renamed column would turn reports into zeros."""
+    missing = [name for name in schema.names if name not in df.columns]
+    if missing:
+        raise ValueError(f"columns missing: {', '.join(missing)}; found: {', '.join(df.columns)}")
     cols = []
-    present = set(df.columns)
     for field in schema.fields:
-        if field.name in present:
-            col = F.col(field.name)
-            if df.schema[field.name].dataType != field.dataType:
-                col = col.cast(field.dataType)
-            cols.append(col.alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+        col = F.col(field.name)
+        if df.schema[field.name].dataType != field.dataType:
+            col = col.cast(field.dataType)
+        cols.append(col.alias(field.name))
     return df.select(*cols)
 
 

@@ -10,12 +10,18 @@ What has been seen is kept in partitioned tables, not in a state store that grow
 ever: each micro-batch is compared with the partitions that it touches. A batch
 that is replayed after a failure adds nothing twice and completes what was left undone.
 
-Progress lives in a checkpoint folder on shared storage; a restarted query
-resumes from its last committed batch.
+Progress lives in a checkpoint folder on shared storage, under a mark that the result tables
+carry. A restarted query resumes from its last committed batch as long as it finds the tables
+that it had filled. Where one of them is gone (dropped, or known only to the catalog
+of an earlier session), the marks differ and the stream is read from its start.
 """
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,19 +42,54 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, files_per_
     return reader.parquet(path)
 
 
-def _append_new(rows: DataFrame, table: str, key: str, near: list[str]) -> list:
+def _columns(schema: T.StructType) -> str:
+    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def _mark(spark: SparkSession, table: str, columns: str, partition_by: list[str] | None) -> str:
+    """The mark of a result table, which is created empty where it is absent."""
+    if not catalog.table_exists(spark, table):
+        catalog.ensure_namespace(spark, table.split(".")[0])
+        catalog.create_table(spark.createDataFrame([], columns), table, partition_by)
+    marks = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
+    if "progress" not in marks:
+        marks["progress"] = uuid.uuid4().hex
+        spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('progress' = '{marks['progress']}')")
+    return marks["progress"]
+
+
+def run_stream(
+    stream: DataFrame, source: str, process: Callable[[DataFrame], None], checkpoint: str | None,
+    tables: dict[str, tuple[str, list[str] | None]],
+) -> None:
+    """Hand the input that has arrived to ``process``, batch by batch.
+
+    ``tables`` are those that ``process`` fills, with their columns and partitioning.
+    ``checkpoint`` is the folder for the progress of all sources, by default in the shared one.
+    """
+    spark = stream.sparkSession
+    marks = "-".join(_mark(spark, table, *layout) for table, layout in tables.items())
+    folder = checkpoint or lasting_folder(spark, "progress")
+    place = f"{folder.rstrip('/')}/{hashlib.sha256(f'{source} {marks}'.encode()).hexdigest()[:32]}"
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, _id: process(batch))
+        .option("checkpointLocation", place)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+
+
+def append_new(rows: DataFrame, table: str, key: str, near: list[str]) -> list:
     """Append the rows whose ``key`` is not in the table yet.
 
     Rows with equal keys are equal in the columns ``near`` too, which tell where to look for
     them; the first of these partitions the table. Returns their values in the given rows.
     """
-    spark = rows.sparkSession
     rows = rows.dropDuplicates([key])
     places = rows.select(*near).distinct().collect()
-    if not catalog.table_exists(spark, table):
-        catalog.create_table(rows, table, near[:1])
-    elif places:
-        known = catalog.current_table(spark, table)
+    if places:
+        known = catalog.current_table(rows.sparkSession, table)
         present = known.select(*near, key)
         for column in near:
             present = present.where(F.col(column).isin({p[column] for p in places}))
@@ -58,7 +99,7 @@ def _append_new(rows: DataFrame, table: str, key: str, near: list[str]) -> list:
 
 def merge_new_events(batch: DataFrame, table: str) -> None:
     """Append the events of ``batch`` whose ids are not yet in ``table``."""
-    _append_new(with_id_block(batch), table, "care_event_id", ["id_block"])
+    append_new(with_id_block(batch), table, "care_event_id", ["id_block"])
 
 
 def load_care_events(
@@ -69,16 +110,9 @@ def load_care_events(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Run the stream load until the available input is consumed; return the table."""
-    catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
     stream = read_stream(spark, source, CARE_EVENTS, files_per_batch)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, _id: merge_new_events(df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    columns = f"{_columns(CARE_EVENTS)}, id_block long"
+    run_stream(stream, source, lambda batch: merge_new_events(batch, table), checkpoint, {table: (columns, ["id_block"])})
     return catalog.current_table(spark, table).select(*CARE_EVENTS.names)
 
 
@@ -88,7 +122,7 @@ def _count_hours(batch: DataFrame, table: str, counted: str) -> None:
     day = F.col("event_date").cast("date")
     events = batch.select("care_event_id", "facility_id", "event_date", "duration_minutes",
                           month_start("event_date").alias("month"), day.alias("day"))
-    places = _append_new(events, counted, "care_event_id", ["month", "day"])
+    places = append_new(events, counted, "care_event_id", ["month", "day"])
     touched = F.col("month").isin({p["month"] for p in places}) & F.col("day").isin({p["day"] for p in places})
     hours = catalog.current_table(spark, counted).where(touched).groupBy(
         "facility_id", F.window("event_date", "1 hour").alias("w"), "month", "day"
@@ -96,9 +130,7 @@ def _count_hours(batch: DataFrame, table: str, counted: str) -> None:
         "facility_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "events", "care_minutes", "month", "day",
     )
-    if not catalog.table_exists(spark, table):
-        catalog.create_table(hours, table, ["month"])
-    elif places:
+    if places:
         # A month is replaced as a whole: the other days of the months keep their counts.
         result = catalog.current_table(spark, table)
         other = result.where(F.col("month").isin({p["month"] for p in places}) & ~touched)
@@ -114,16 +146,15 @@ def facility_hourly_counts(
 ) -> DataFrame:
     """Streaming per-facility hourly counts; returns the result table. The events counted
     so far are kept beside it, in ``<table>_events``."""
-    catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
-    query = (
-        read_stream(spark, source, CARE_EVENTS, files_per_batch)
-        .writeStream.foreachBatch(lambda df, _id: _count_hours(df, table, f"{table}_events"))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
+    counted = f"{table}_events"
+    run_stream(
+        read_stream(spark, source, CARE_EVENTS, files_per_batch), source,
+        lambda batch: _count_hours(batch, table, counted), checkpoint,
+        {table: ("facility_id long, window_start timestamp_ntz, window_end timestamp_ntz, events long, "
+                 "care_minutes long, month date, day date", ["month"]),
+         counted: ("care_event_id long, facility_id long, event_date timestamp_ntz, duration_minutes long, "
+                   "month date, day date", ["month"])},
     )
-    query.awaitTermination()
     return catalog.current_table(spark, table).select(
         "facility_id", "window_start", "window_end", "events", "care_minutes"
     )
@@ -134,11 +165,8 @@ def _append_alerts(batch: DataFrame, table: str) -> None:
     spark = batch.sparkSession
     bill = F.struct("billing_id", "billing_month", "total_charge")
     alerts = batch.groupBy("resident_id").agg(F.min_by(bill, "billing_id").alias("bill")).select("resident_id", "bill.*")
-    if catalog.table_exists(spark, table):
-        alerted = catalog.current_table(spark, table).select("resident_id")
-        alerts.join(alerted, "resident_id", "left_anti").write.insertInto(table)
-    else:
-        catalog.create_table(alerts, table)
+    alerted = catalog.current_table(spark, table).select("resident_id")
+    alerts.join(alerted, "resident_id", "left_anti").write.insertInto(table)
 
 
 def first_overdue_alerts(
@@ -149,18 +177,11 @@ def first_overdue_alerts(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Streaming alert of each resident's first overdue bill; returns the alerts."""
-    catalog.ensure_namespace(spark, table.split(".")[0])
-    checkpoint = checkpoint or lasting_folder(spark, "progress", table, source)
     bills = read_stream(spark, source, BILLING, files_per_batch).where(
         status_key("payment_status") == "overdue"
     ).select("resident_id", "billing_id", "billing_month", "total_charge")
-    query = (
-        bills.writeStream.foreachBatch(lambda df, _id: _append_alerts(df, table))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    columns = "resident_id long, billing_id long, billing_month timestamp_ntz, total_charge long"
+    run_stream(bills, source, lambda batch: _append_alerts(batch, table), checkpoint, {table: (columns, None)})
     return catalog.current_table(spark, table)
 
 

@@ -1,10 +1,13 @@
 import os
+import subprocess
+import sys
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from carelake.streaming import jobs as s
-from tests.helpers import assert_same
+from tests.helpers import assert_same, duck
 
 
 def _land(df, folder, name, parts, start):
@@ -85,3 +88,38 @@ def test_results_are_whole_when_read_between_runs(spark, sf01, scratch):
         out = job(spark, s.extract_glob(landing, name), table)
         assert out.count() > first
         assert_same(out, sf01, sql or s.FIRST_OVERDUE_ALERT_SQL)
+
+
+SESSION = """
+import sys
+from pyspark.sql import SparkSession
+from carelake.streaming import jobs as s
+
+scratch, landing = sys.argv[1:]
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2")
+         .config("spark.sql.session.timeZone", "UTC").config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
+         .config("spark.checkpoint.dir", f"{scratch}/checkpoints").getOrCreate())
+for name in ("care_events_stream_load", "stream_facility_hourly_counts", "first_overdue_alert"):
+    rows = getattr(s, f"{name}_job")(spark, landing)
+    assert rows.count() == getattr(s, f"{name}_job")(spark, landing).count()
+    print("rows", name, rows.count())
+"""
+
+
+def test_results_are_whole_in_a_later_session(spark, sf01, scratch):
+    """Sessions whose catalog is gone with them, but which share the checkpoint folder."""
+    landing, shared = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
+    tables = {"care_events": "care_event_id", "billing": "billing_id"}
+    rows = {name: spark.read.parquet(os.path.join(sf01, f"{name}.parquet")).withColumn(
+        "__slot", F.pmod(F.col(key) / 5000, 2).cast("int")) for name, key in tables.items()}
+    for start in (0, 1):
+        for i, (name, frame) in enumerate(rows.items()):
+            _land(frame.where(F.col("__slot") == start).withColumn("__slot", F.lit(0)), landing, name, 1, 2 * start + i)
+        out = subprocess.run([sys.executable, "-c", SESSION, shared, landing], capture_output=True, text=True,
+                             cwd=Path(__file__).parents[1], check=False)
+        assert out.returncode == 0, out.stderr[-3000:]
+    found = dict(line.split()[1:] for line in out.stdout.splitlines() if line.startswith("rows"))
+    expected = {"care_events_stream_load": s.CARE_EVENTS_STREAM_LOAD_SQL,
+                "stream_facility_hourly_counts": s.STREAM_FACILITY_HOURLY_COUNTS_SQL,
+                "first_overdue_alert": s.FIRST_OVERDUE_ALERT_SQL}
+    assert {name: int(n) for name, n in found.items()} == {name: len(duck(sf01, sql)[1]) for name, sql in expected.items()}

@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 import os
 import tempfile
@@ -8,6 +9,8 @@ from pyspark.sql import functions as F
 from carelake.operators.profiling import EmptyInputError
 from carelake.plans import warehouse as w
 from carelake.sources.csv_io import write_csv
+from carelake.sources.provider import provider_records
+from carelake.sources.schemas import OPERATIONAL
 from tests.helpers import assert_same, duck, rows_of
 
 
@@ -145,3 +148,27 @@ def test_unreadable_provider_page_fails(spark, scratch):
         "page_offset bigint, page_size bigint, body string").selectExpr("*", "TIMESTAMP_NTZ '2026-01-01 00:00:00' AS fetched_at")
     with pytest.raises(Exception, match="unreadable provider page at offset 1"):
         w.provider_ingest(pages, os.path.join(tempfile.mkdtemp(dir=scratch), "out"))
+
+
+def test_provider_reading_follows_the_chain(spark):
+    """Made-up pages: two sizes, a page that is never asked for, and one behind a gap."""
+    pages = [(0, 2, 2), (1, 2, 1), (2, 2, 2), (4, 3, 3), (7, 3, 1), (20, 2, 2)]
+    rows = [(at, size, dt.datetime(2026, 1, 1), json.dumps([{"provider_id": str(at + k)} for k in range(n)])) for at, size, n in pages]
+    frame = spark.createDataFrame(rows, "page_offset long, page_size long, fetched_at timestamp_ntz, body string")
+    read = lambda df: sorted(int(r.provider_id) for r in provider_records(df).collect())
+    assert read(frame) == list(range(8))
+    assert read(frame.where("page_offset <> 4")) == [0, 1, 2, 3]
+    assert read(frame.where("page_offset > 0")) == []
+
+
+def test_refresh_replaces_everything_or_nothing(spark, sf001, scratch):
+    broken = tempfile.mkdtemp(dir=scratch)
+    for name in OPERATIONAL:
+        extract = spark.read.parquet(f"{sf001}/{name}.parquet")
+        (extract.drop("total_charge") if name == "billing" else extract.limit(3)).write.parquet(f"{broken}/{name}.parquet")
+    first = sorted(map(tuple, w.warehouse_refresh(spark, sf001).collect()))
+    assert len(first) == 9 and all(count > 0 for *_, count in first)
+    with pytest.raises(ValueError, match="total_charge"):
+        w.warehouse_refresh(spark, broken)
+    assert spark.table("raw.residents").count() == spark.read.parquet(f"{sf001}/residents.parquet").count()
+    assert sorted(map(tuple, w.warehouse_refresh(spark, sf001).collect())) == first
