@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from sys import byteorder
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +36,7 @@ SOLID[:128] = np.where(SPACE[:128], -1, 0)
 SOLID[0xC3:0xE0] = 1
 SOLID[[0xE0, *range(0xE4, 0xF0)]] = 2
 SOLID[0xF0:0xF8] = 3
+MARKS = b".,;:!?"
 
 
 class Vocabulary:
@@ -118,17 +121,21 @@ class RankEncoder:
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.bytes = np.frombuffer(b"".join(pieces), np.uint8)
         # Pieces recur from batch to batch; long ones are not kept.
-        self.merged = lru_cache(maxsize=200_000)(self.merge)
+        self.merged = lru_cache(maxsize=400_000)(self.merge)
 
     def pieces(self, text: bytes) -> list[bytes]:
         characters = text.decode()
+        # Most texts are a word, perhaps after a space and before a mark.
+        word, mark = (characters[:-1], text[-1:]) if text[-1] in MARKS else (characters, b"")
+        if word[1:].isalpha() and (word[0] == " " or word[0].isalpha()):
+            return [text[:-1], mark] if mark else [text]
         if len(characters) == len(text):
             return [p.encode() for p in self.pattern.findall(characters)]
         spans = (m.span() for m in self.pattern.finditer(characters.translate(self.kinds)))
         return [characters[start:end].encode() for start, end in spans]
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """The ranks of a piece that is no token itself."""
+    def merge(self, piece: bytes) -> bytes:
+        """The ranks of a piece that is no token itself, as 32-bit integers."""
         rank, size, pairs = self.vocabulary.rank, len(piece), self.pairs
         ranks = [self.single[b] for b in piece]  # of the part that starts here; -1 where none does any more
         ends = list(range(1, size + 1))
@@ -145,17 +152,17 @@ class RankEncoder:
                 heappush(heap, (joint, starts[start], end))
             if end < size and (joint := rank(piece[start : ends[end]])) is not None:
                 heappush(heap, (joint, start, ends[end]))
-        return tuple(r for r in ranks if r >= 0)
+        return array("i", [r for r in ranks if r >= 0]).tobytes()
 
-    def encode_word(self, word: bytes) -> list[int]:
-        out: list[int] = []
+    def encode_word(self, word: bytes) -> bytes:
+        out = []
         for piece in self.pieces(word):
             found = self.vocabulary.rank(piece)
             if found is not None:
-                out.append(found)
+                out.append(found.to_bytes(4, byteorder))
             else:
-                out += self.merged(piece) if len(piece) <= 64 else self.merge(piece)
-        return out
+                out.append(self.merged(piece) if len(piece) <= 64 else self.merge(piece))
+        return b"".join(out)
 
     def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ranks of all texts in a row, and where each text's begin (plus the end).
@@ -176,8 +183,8 @@ class RankEncoder:
         bounds = np.append(starts, len(data)).astype(np.int32)
         words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).dictionary_encode()
         encoded = [self.encode_word(w) for w in words.dictionary.to_pylist()]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((rank for ranks in encoded for rank in ranks), np.int32, sizes.sum())
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        flat = np.frombuffer(b"".join(encoded), np.int32)
         index = words.indices.to_numpy()
         lengths = sizes[index]
         ends = np.concatenate([[0], np.cumsum(lengths)])
