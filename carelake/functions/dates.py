@@ -4,7 +4,7 @@ Three notions of a day difference appear in the reports:
 
 * calendar days (``los_days``): the number of date boundaries crossed, time of
   day ignored; this is the length of stay of the main reports;
-* fractional days (``stay_days``): elapsed microseconds / 86,400,000,000;
+* elapsed microseconds (``stay_micros``), which reports divide into fractional days;
 * floored elapsed days (``elapsed_days``).
 
 An open stay (NULL discharge) is closed at the reporting date ``as_of``.
@@ -56,12 +56,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
 
 
-def stay_days(admission: Column | str, discharge: Column | str, as_of) -> Column:
-    """Elapsed stay in fractional days; an open stay ends at midnight of ``as_of``."""
-    end = F.coalesce(_col(discharge), midnight_lit(as_of))
-    return micros_between(admission, end) / F.lit(float(MICROS_PER_DAY))
-
-
 def stay_micros(admission: Column | str, discharge: Column | str, as_of) -> Column:
     """Elapsed stay in microseconds, for exact sums of fractional stays."""
     end = F.coalesce(_col(discharge), midnight_lit(as_of))
@@ -78,12 +72,6 @@ def hours_between(start: Column | str, end: Column | str) -> Column:
     return micros_between(start, end) / F.lit(float(MICROS_PER_HOUR))
 
 
-def add_days(ts: Column | str, days: Column | int) -> Column:
-    """Shift a timestamp by whole days, keeping its time of day."""
-    n = F.lit(days) if isinstance(days, int) else days
-    return F.timestamp_add("DAY", n, _col(ts))
-
-
 def month_start_keep_time(ts: Column | str) -> Column:
     """Move a timestamp to day 1 of its month, keeping its time of day."""
     c = _col(ts)

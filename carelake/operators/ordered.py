@@ -168,11 +168,11 @@ def running_sum(
 
 
 def row_number(
-    df: DataFrame, keys: _Cols, order: Sequence[Column], bucket: Column, out: str
+    df: DataFrame, keys: _Cols, order: Sequence[Column], bucket: Column, out: str, null_keys: bool = True
 ) -> DataFrame:
     """1-based row number within each key (or over the whole table when ``keys``
     is empty), in ``order``, without a single-task window."""
-    numbered = scan(df, keys, order, bucket, sums={out: (F.lit(1).cast("long"), False)})
+    numbered = scan(df, keys, order, bucket, sums={out: (F.lit(1).cast("long"), False)}, null_keys=null_keys)
     return numbered.withColumn(out, F.col(out).cast("long"))
 
 
@@ -234,13 +234,16 @@ def session_number(
     return numbered.drop(b, "__f", "__is_last", "__cum", "__first_t", "__first_flag", "__off")
 
 
-def rank_desc(df: DataFrame, keys: _Cols, value: str, out: str, average: bool = False) -> DataFrame:
+def rank_desc(
+    df: DataFrame, keys: _Cols, value: str, out: str, average: bool = False, null_keys: bool = True
+) -> DataFrame:
     """Rank of ``value`` descending within each key.
 
     Ties share the lowest rank and the next rank skips (1, 1, 3); with
     ``average`` tied rows share the mean of their positions (1.5, 1.5, 3).
     Computed from one count per distinct value, so a key with many rows but
-    few distinct values stays cheap. NULL values rank after all others.
+    few distinct values stays cheap. NULL values rank after all others; ``null_keys=False``
+    states that neither a key nor a value is ever NULL.
     """
     keys = list(keys)
     counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
@@ -255,7 +258,7 @@ def rank_desc(df: DataFrame, keys: _Cols, value: str, out: str, average: bool =
     else:
         rank = (F.col("__above") + 1).cast("long")
     ranked = ranked.select(*keys, value, rank.alias(out))
-    return _join_back(df, ranked, [*keys, value])
+    return _join_back(df, ranked, [*keys, value], null_keys)
 
 
 def id_buckets(df: DataFrame, id_col: str, rows_per_bucket: int = 1_000_000) -> Column:

@@ -43,16 +43,16 @@ def _admission_day() -> F.Column:
 def _windows(residents: DataFrame, stay_col: str, average_rank: bool, strict_sum: bool,
              sum_value) -> DataFrame:
     order = admission_sequence()
-    numbered = ordered.row_number(residents, [], order, _admission_day(), "admission_order")
+    numbered = ordered.row_number(residents, [], order, _admission_day(), "admission_order", null_keys=False)
     ranked = ordered.rank_desc(
-        numbered, ["facility_id"], stay_col, "longest_stay_rank_by_facility", average=average_rank
+        numbered, ["facility_id"], stay_col, "longest_stay_rank_by_facility", average=average_rank, null_keys=False
     )
     # The facility scans follow the admission order just computed, so rows
     # that tie on every column are taken in one consistent order throughout.
     by_number = [F.col("admission_order").asc()]
     scanned = ordered.scan(
         ranked, ["facility_id"], by_number, _admission_day(), carry=["admission_date"],
-        sums={"cumulative_resident_days": (sum_value, strict_sum)},
+        sums={"cumulative_resident_days": (sum_value, strict_sum)}, null_keys=False,
     )
     return scanned.withColumnRenamed(
         "prev_admission_date", "prev_resident_admission_date"

@@ -77,18 +77,6 @@ def current_table(spark: SparkSession, qualified: str) -> DataFrame:
     return spark.table(qualified)
 
 
-def append_table(df: DataFrame, qualified: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to a table, creating it on first use."""
-    spark = df.sparkSession
-    if table_exists(spark, qualified):
-        df.select(*spark.table(qualified).columns).write.insertInto(qualified)
-    else:
-        writer = df.write.format("parquet").mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.saveAsTable(qualified)
-
-
 def replace_partitions(df: DataFrame, qualified: str, partition_by: list[str]) -> None:
     """Replace the partitions of a table that ``df`` has rows of; others stay."""
     spark = df.sparkSession

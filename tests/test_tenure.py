@@ -1,7 +1,9 @@
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from carelake.functions.dates import elapsed_days
 from carelake.plans import tenure as q
 from carelake.sources.schemas import RESIDENTS
 from tests.helpers import assert_same, duck
@@ -62,3 +64,11 @@ def test_rank_ties_and_running_sum_ties(spark):
     frac = {r["resident_id"]: r for r in q.tenure_windows_fractional(df).collect()}
     assert frac[3]["longest_stay_rank_by_facility"] == 3.0
     assert {frac[1]["longest_stay_rank_by_facility"], frac[2]["longest_stay_rank_by_facility"]} <= {1.0, 2.0, 1.5}
+
+
+def test_elapsed_days_are_floored(spark):
+    """Half days and spans that end before they start."""
+    rows = spark.sql("""SELECT * FROM VALUES (TIMESTAMP_NTZ '2026-01-01 00:00:00', TIMESTAMP_NTZ '2026-01-02 12:00:00', 1L),
+        (TIMESTAMP_NTZ '2026-01-01 12:00:00', TIMESTAMP_NTZ '2026-01-02 11:59:59', 0L),
+        (TIMESTAMP_NTZ '2026-01-02 12:00:00', TIMESTAMP_NTZ '2026-01-01 00:00:00', -2L) AS t(a, b, days)""")
+    assert rows.where(elapsed_days("a", "b") != F.col("days")).count() == 0
