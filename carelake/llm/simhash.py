@@ -5,13 +5,15 @@ shingles, so similar texts have fingerprints that differ in few bits. Pairs are
 found by pigeonhole: of ``BLOCKS`` blocks of bits, a pair with at most ``distance``
 differing bits agrees in at least ``BLOCKS - distance`` whole ones. Fingerprints are
 therefore grouped by each choice of that many blocks, and compared within the groups.
+Crowded groups are split by further blocks in the same way.
 Each distinct fingerprint is compared once, however many documents carry it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,8 +23,10 @@ from xxhash import xxh64_intdigest
 
 from carelake.llm.documents import id_or_last, keep_rows, read_documents, saved, slices, texts_of
 from carelake.operators.graph import connected_components
+from carelake.operators.relational import union_all
 
 BLOCKS = 6
+CROWD = 4096  # distinct fingerprints that one task compares with each other
 SEED = 42
 
 
@@ -74,10 +78,17 @@ def close_links(bits: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, n
             member[i] = sets[0]
 
 
-def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 48) -> Iterator[pa.RecordBatch]:
-    """Links within groups of equal ``choice`` and ``agreed``; rows come sorted by these."""
+def _links(batches: Iterator[pa.RecordBatch], distance: int, crowd: int, small: int = 48) -> Iterator[pa.RecordBatch]:
+    """Links ``a, b`` within groups of equal ``mask`` and ``agreed``; rows come sorted by these.
 
-    def of(key: np.ndarray, bits: np.ndarray) -> pa.RecordBatch:
+    The rows of a group above ``crowd`` are handed back as ``a`` and their ``mask``, to be grouped more finely.
+    """
+
+    def rows(a: np.ndarray, b: np.ndarray | None, mask: np.ndarray | None) -> pa.RecordBatch:
+        column = lambda x: pa.nulls(len(a), pa.int64()) if x is None else pa.array(x.view(np.int64))
+        return pa.RecordBatch.from_pydict({"a": column(a), "b": column(b), "mask": column(mask)})
+
+    def of(key: np.ndarray, bits: np.ndarray) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], (key[:, 1:] != key[:, :-1]).any(0)]))
         sizes = np.diff(starts, append=len(bits))
         group = np.repeat(np.arange(len(starts)), sizes)
@@ -88,42 +99,89 @@ def _links(batches: Iterator[pa.RecordBatch], distance: int, small: int = 48) ->
             at = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= distance]
             left.append(bits[at])
             right.append(bits[at + step])
-        for g in np.flatnonzero(sizes > small):
+        for g in np.flatnonzero((sizes > small) & (sizes <= crowd)):
             for a, b in close_links(bits[starts[g] : starts[g] + sizes[g]], distance):
                 left.append(a)
                 right.append(b)
-        return pa.RecordBatch.from_pydict({"a": pa.array(np.concatenate(left).view(np.int64)),
-                                           "b": pa.array(np.concatenate(right).view(np.int64))})
+        yield rows(np.concatenate(left), np.concatenate(right), None)
+        many = sizes[group] > crowd
+        yield rows(bits[many], None, key[0, many])
 
-    key, bits = np.zeros((2, 0), np.int64), np.zeros(0, np.uint64)
+    key, bits, crowded = np.zeros((2, 0), np.int64), np.zeros(0, np.uint64), None
     for batch in batches:
         if not batch.num_rows:
             continue
         key = np.concatenate([key, np.stack([batch.column(0).to_numpy(), batch.column(1).to_numpy()])], axis=1)
         bits = np.concatenate([bits, batch.column(2).to_numpy().view(np.uint64)])
+        if crowded is not None:  # a group already handed back goes on in this batch
+            more = int((key == crowded).all(0).sum())
+            yield rows(bits[:more], None, key[0, :more])
+            key, bits = key[:, more:], bits[more:]
+            if not len(bits):
+                continue
+            crowded = None
         last = np.flatnonzero((key != key[:, -1:]).any(0))  # the last group may go on in the next batch
         done = last[-1] + 1 if len(last) else 0
+        if len(bits) - done > crowd:
+            done, crowded = len(bits), key[:, -1:]
         if done:
-            yield of(key[:, :done], bits[:done])
+            yield from of(key[:, :done], bits[:done])
             key, bits = key[:, done:], bits[done:]
     if len(bits):
-        yield of(key, bits)
+        yield from of(key, bits)
+
+
+@cache
+def finer(mask: int, distance: int) -> list[int]:
+    """Masks that add a part of the other bits each; a pair that agrees under ``mask`` and differs
+    in at most ``distance`` bits agrees under one of them."""
+    free = [b for b in range(64) if not mask >> b & 1]
+    cuts = [round(i * len(free) / (distance + 1)) for i in range(distance + 2)]
+    return [mask | sum(1 << b for b in free[low:high]) for low, high in pairwise(cuts)]
+
+
+def _regroup(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
+    """``mask, agreed, bits`` under each finer mask for rows ``bits, mask``."""
+    for batch in batches:
+        bits, masks = (batch.column(i).to_numpy().view(np.uint64) for i in range(2))
+        for mask in np.unique(masks):
+            own = bits[masks == mask]
+            for part in finer(int(mask), distance):
+                chosen = np.full(len(own), part, np.uint64)
+                yield pa.RecordBatch.from_pydict({name: pa.array(x.view(np.int64)) for name, x in (
+                    ("mask", chosen), ("agreed", own & chosen), ("bits", own))})
+
+
+def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
+    """Links ``a, b`` between the distinct ``bits`` of ``prints``, enough to connect all within ``distance``.
+
+    Groups that are too large for one task are grouped anew with more agreeing bits. Each time fewer
+    bits are left to differ in, so that groups of distinct fingerprints end up small.
+    """
+    edges = [round(i * 64 / BLOCKS) for i in range(BLOCKS + 1)]
+    blocks = [(1 << high) - (1 << low) for low, high in pairwise(edges)]
+    masks = [sum(chosen) for chosen in combinations(blocks, BLOCKS - distance)]
+    signed = [F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks]
+    keys = prints.select("bits", F.inline(F.array(*[
+        F.struct(m.alias("mask"), F.col("bits").bitwiseAND(m).alias("agreed")) for m in signed]))).select("mask", "agreed", "bits")
+    crowd = max(CROWD, 1 << distance)
+    found = []
+    while True:
+        grouped = keys.repartition("mask", "agreed").sortWithinPartitions("mask", "agreed")
+        compared = saved(
+            grouped.mapInArrow(lambda batches: _links(batches, distance, crowd), "a long, b long, mask long"), "links")
+        found.append(compared.where("mask IS NULL").select("a", "b"))
+        crowded = compared.where("mask IS NOT NULL").select("a", "mask")
+        if crowded.isEmpty():
+            return union_all(found).distinct()
+        keys = crowded.mapInArrow(lambda batches: _regroup(batches, distance), "mask long, agreed long, bits long").distinct()
 
 
 def near_components(prints: DataFrame, distance: int = 3) -> DataFrame:
     """``bits, component, component_id``: the smallest fingerprint that each is linked with,
     directly or through others, and the smallest ``doc_id`` among the documents of all these."""
     first = prints.groupBy("bits").agg(F.min(id_or_last("doc_id")).alias("doc_id"))
-    edges = [round(i * 64 / BLOCKS) for i in range(BLOCKS + 1)]
-    masks = [((1 << high) - (1 << low)) for low, high in zip(edges[:-1], edges[1:], strict=True)]
-    choices = [sum(chosen) for chosen in combinations(masks, BLOCKS - distance)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in choices]
-    keys = first.select("bits", F.posexplode(F.array(*[F.col("bits").bitwiseAND(F.lit(m)) for m in signed])).alias(
-        "choice", "agreed"))
-    grouped = keys.select(F.col("choice").cast("long").alias("choice"), "agreed", "bits").repartition(
-        "choice", "agreed").sortWithinPartitions("choice", "agreed")
-    links = grouped.mapInArrow(lambda batches: _links(batches, distance), "a long, b long").distinct()
-    labels = connected_components(links, "a", "b")
+    labels = connected_components(near_links(first, distance), "a", "b")
     members = first.join(labels, first["bits"] == labels["node"], "left").select(
         "bits", "doc_id", F.coalesce("component", "bits").alias("component"))
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))

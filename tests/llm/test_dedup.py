@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from xxhash import xxh64_intdigest
 
 from carelake.llm import exact_dedup, repeats, simhash, substring_dedup, suffix_dedup
 
@@ -95,6 +96,19 @@ def test_odd_documents_keep_their_rows(odd_documents, no_documents):
         assert operator(no_documents).count() == 0
 
 
+def test_exact_duplicates_match_brute_force(spark):
+    draw = random.Random(7)
+    rows = [(i, "".join(draw.choices(["a", "b", " ", "\t", "\n ", "\xa0"], k=draw.randint(0, 4)))) for i in range(400)]
+    groups = defaultdict(list)
+    for i, text in rows:
+        groups[re.sub(r"[\x20\x09-\x0D]+", " ", text)].append(i)
+    want = {(i, min(ids), len(ids), i == min(ids), hashlib.sha256(text.encode()).hexdigest())
+            for text, ids in groups.items() for i in ids}
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = exact_dedup.exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    assert {tuple(r) for r in found.collect()} == want
+
+
 def test_exact_duplicates(odd_documents, no_documents):
     found = {(r.doc_id, r.text_sha256): r for r in exact_dedup.exact_duplicates(odd_documents).collect()}
     same = hashlib.sha256(b"The same text, twice.").hexdigest()
@@ -107,7 +121,9 @@ def test_exact_duplicates(odd_documents, no_documents):
     assert exact_dedup.without_exact_duplicates(no_documents).count() == 0
 
 
-def test_near_components_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [16, 4096])
+def test_near_components_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(simhash, "CROWD", crowd)
     draw = np.random.default_rng(2)
     centres = draw.integers(0, 1 << 63, 12, np.uint64)
     prints = {}
@@ -134,6 +150,17 @@ def test_near_components_match_brute_force(spark):
     assert {i: got[signed(b)] for i, b in prints.items()} == {i: root(i) for i in prints}
 
 
+def test_fingerprints_are_majority_votes_over_shingles():
+    draw = random.Random(6)
+    for n in (0, 1, 2, 3, 4, 50, 400):
+        words = draw.choices(["Ab", "cd", "É", "\xa0", "x1", "no"], k=n)
+        text, low = draw.choice([" ", "\n\t"]).join(words), [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in words]
+        runs = [" ".join(low[i : i + 3]) for i in range(max(1, n - 2))] if n else []
+        hashes = [xxh64_intdigest(run.encode(), 42) for run in runs]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text) == want
+
+
 def test_unrelated_texts_stay_whatever_their_ids(spark):
     rows = [(None, "one two three four"), (None, "five six seven eight"), (3, "nine ten eleven twelve"), (3, "red green blue"),
             (4, "red green blue")]
