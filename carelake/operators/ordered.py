@@ -22,6 +22,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -261,22 +262,22 @@ def rank_desc(
     return _join_back(df, ranked, [*keys, value], null_keys)
 
 
-def id_buckets(df: DataFrame, id_col: str, rows_per_bucket: int = 1_000_000) -> Column:
-    """An order-preserving bucket of an integer id, sized from the data.
+def with_id_bucket(df: DataFrame, id_col: str, out: str, rows_per_bucket: int = 1_000_000) -> DataFrame:
+    """``df`` with ``out``, the range of ids that the row's id lies in (a NULL id comes last).
 
-    One small aggregate (count, min, max of the id) fixes a bucket width so
-    that buckets hold about ``rows_per_bucket`` rows on average; the number of
-    buckets then grows with the table only by that factor.
+    Ranges hold about ``rows_per_bucket`` rows each, as their borders are approximate
+    quantiles of the ids: a few ids far above the others don't stretch the ranges.
     """
-    stats = df.agg(
-        F.count(F.col(id_col)).alias("n"), F.min(id_col).alias("lo"), F.max(id_col).alias("hi")
-    ).first()
-    n, lo, hi = int(stats["n"] or 0), stats["lo"], stats["hi"]
-    if n == 0 or lo is None:
-        return F.lit(0).cast("long")
-    buckets = max(1, math.ceil(n / rows_per_bucket))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-    return F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long")
+    buckets = math.ceil(df.count() / rows_per_bucket)
+    shares = [i / buckets for i in range(1, buckets)]
+    borders = sorted(set(df.approxQuantile(id_col, shares, 0.25 / buckets))) if shares else []
+    last = F.lit(float(len(borders) + 1))
+    if not borders:
+        return df.withColumn(out, F.when(F.col(id_col).isNull(), last).otherwise(0.0))
+    number = f"{out}_id"
+    ranges = Bucketizer(splits=[-math.inf, *borders, math.inf], inputCol=number, outputCol=out, handleInvalid="keep")
+    found = ranges.transform(df.withColumn(number, F.col(id_col).cast("double"))).drop(number)
+    return found.withColumn(out, F.when(F.col(id_col).isNull(), last).otherwise(F.col(out)))
 
 
 def exclusive_prefix_max(

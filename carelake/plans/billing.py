@@ -149,20 +149,16 @@ def revenue_by_care_load_quartile(care_events: DataFrame, billing: DataFrame) ->
     both = load.join(billed, "resident_id", "inner")
     heavier = Window.orderBy(F.col("care_events").desc()).rowsBetween(Window.unboundedPreceding, -1)
     loads = both.groupBy("care_events").agg(F.count(F.lit(1)).alias("n"))
-    before = loads.select("care_events", F.coalesce(F.sum("n").over(heavier), F.lit(0)).alias("__before"))
-    n = both.count()
+    before = loads.select(
+        "care_events", F.coalesce(F.sum("n").over(heavier), F.lit(0)).alias("__before"),
+        F.sum("n").over(Window.partitionBy()).alias("__all"))
     numbered = ordered.row_number(
         both, ["care_events"], [F.col("resident_id").asc()], F.floor(F.col("resident_id") / F.lit(100_000)), "__pos"
     ).join(before, "care_events").withColumn("__pos", F.col("__pos") + F.col("__before"))
-    size, rem = divmod(n, 4)
-    big = rem * (size + 1)
-    pos = F.col("__pos")
-    if size == 0:
-        quartile = pos
-    else:
-        quartile = F.when(pos <= big, F.ceil(pos / F.lit(size + 1))).otherwise(
-            F.lit(rem) + F.ceil((pos - F.lit(big)) / F.lit(size))
-        )
+    pos, size, larger = F.col("__pos"), F.floor(F.col("__all") / 4), F.col("__all") % 4
+    in_larger = larger * (size + 1)  # residents in the quartiles that have one more than the others
+    quartile = F.when(pos <= in_larger, F.ceil(pos / (size + 1))).otherwise(
+        larger + F.ceil((pos - in_larger) / F.nullif(size, F.lit(0))))
     return numbered.withColumn("quartile", quartile.cast("int")).groupBy("quartile").agg(
         F.count(F.lit(1)).alias("residents"),
         F.min("care_events").alias("min_events"),

@@ -183,12 +183,11 @@ def late_arrivals(
     scan; it runs over ranges of ids, each ordered in its own task, plus one
     row per range.
     """
-    events = delivered_once(care_events, ["event_date"])
-    # Bucket widths only need the id range and an approximate row count, so
-    # they are sized on the extract itself rather than on the deduplicated rows.
-    bucket = ordered.id_buckets(care_events, "care_event_id", rows_per_bucket)
+    # The ranges are found on the extract itself, which has few more rows than events.
+    ranged = ordered.with_id_bucket(care_events, "care_event_id", "id_range", rows_per_bucket)
+    events = delivered_once(ranged, ["event_date", "id_range"])
     seen = ordered.exclusive_prefix_max(
-        events, [F.col("care_event_id").asc()], bucket, "event_date", "seen_before"
+        events, [F.col("care_event_id").asc()], F.col("id_range"), "event_date", "seen_before"
     )
     lateness = hours_between(F.col("event_date"), F.col("seen_before"))
     return seen.select(

@@ -35,6 +35,34 @@ def care_before_therapy(care_events: DataFrame, hours: int = 2) -> DataFrame:
         "care_event_id", "resident_id", "event_date", "events_before", "minutes_before")
 
 
+def care_pathways(care_events: DataFrame, longest: int = 4, min_share: float = 0.01) -> DataFrame:
+    """Runs of two to ``longest`` kinds of care that often follow one another within a resident's day.
+
+    A pathway is listed if at least ``min_share`` of all days of care (of one resident each) hold it.
+    Returns ``pathway, steps, resident_days, occurrences, share_of_days``. Events without a type are left
+    out. Events are put in order within a resident's day and counted there, so neither a busy resident nor
+    a common pathway comes together in one task.
+    """
+    day = ["resident_id", "event_day"]
+    events = distinct_by(care_events, "care_event_id", ["resident_id", "event_date", "event_type"]).select(
+        "care_event_id", "resident_id", "event_date", F.col("event_date").cast("date").alias("event_day"),
+        normalized("event_type").alias("kind")).where("kind IS NOT NULL")
+    in_order = Window.partitionBy(*day).orderBy("event_date", "care_event_id")
+    following = [F.lead("kind", i).over(in_order).alias(f"kind_{i}") for i in range(1, longest)]
+    steps = ["kind", *(f"kind_{i}" for i in range(1, longest))]
+    # The first row of a day stands for the day itself, as an empty pathway.
+    first = F.when(F.lag("kind").over(in_order).isNull(), F.lit("")).alias("first")
+    runs = [F.when(F.col(steps[n - 1]).isNotNull(), F.concat_ws(" > ", *steps[:n])) for n in range(2, longest + 1)]
+    found = events.select(*day, "kind", *following, first).select(
+        *day, F.explode(F.array_compact(F.array("first", *runs))).alias("pathway"))
+    per_day = found.groupBy(*day, "pathway").agg(F.count(F.lit(1)).alias("n"))
+    counted = per_day.groupBy("pathway").agg(F.count(F.lit(1)).alias("resident_days"), F.sum("n").alias("occurrences"))
+    days = F.max(F.when(F.col("pathway") == "", F.col("resident_days"))).over(Window.partitionBy())
+    return counted.withColumn("share_of_days", F.col("resident_days") / days).where(
+        (F.col("pathway") != "") & (F.col("share_of_days") >= min_share)).select(
+        "pathway", F.size(F.split("pathway", " > ")).alias("steps"), "resident_days", "occurrences", "share_of_days")
+
+
 def split_levels(events: np.ndarray, min_days: int, min_change: float) -> Iterator[tuple[int, float, float]]:
     """Days at which the level of ``events`` changes, with the means before and after.
 
@@ -94,8 +122,26 @@ def care_level_shift_job(spark: SparkSession, source_dir: str) -> DataFrame:
     return care_level_shift(read_table(spark, source_dir, "care_events"))
 
 
+def care_pathways_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    return care_pathways(read_table(spark, source_dir, "care_events"))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
+CARE_PATHWAYS_SQL = """
+WITH e AS (SELECT DISTINCT ON (care_event_id) *, CAST(event_date AS DATE) AS event_day,
+                  lower(regexp_replace(event_type, '^\\s+|\\s+$', '', 'g')) AS kind
+           FROM care_events WHERE event_type IS NOT NULL),
+r AS (SELECT resident_id, event_day, kind AS a, lead(kind) OVER w AS b, lead(kind, 2) OVER w AS c, lead(kind, 3) OVER w AS d
+      FROM e WINDOW w AS (PARTITION BY resident_id, event_day ORDER BY event_date, care_event_id)),
+p AS (SELECT resident_id, event_day, 2 AS steps, a || ' > ' || b AS pathway FROM r WHERE b IS NOT NULL
+      UNION ALL SELECT resident_id, event_day, 3, a || ' > ' || b || ' > ' || c FROM r WHERE c IS NOT NULL
+      UNION ALL SELECT resident_id, event_day, 4, a || ' > ' || b || ' > ' || c || ' > ' || d FROM r WHERE d IS NOT NULL)
+SELECT pathway, steps, count(DISTINCT (resident_id, event_day)) AS resident_days, count(*) AS occurrences,
+       resident_days / (SELECT count(DISTINCT (resident_id, event_day)) FROM e) AS share_of_days
+FROM p GROUP BY pathway, steps HAVING share_of_days >= 0.01
+"""
+
 CARE_BEFORE_THERAPY_SQL = """
 WITH e AS (SELECT DISTINCT ON (care_event_id) * FROM care_events)
 SELECT t.care_event_id, t.resident_id, t.event_date, count(b.care_event_id) AS events_before,

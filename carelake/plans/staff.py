@@ -8,6 +8,8 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from carelake.operators.graph import bipartite_components
 from carelake.operators.relational import distinct_by
 from carelake.operators.skew import skew_join
 from carelake.session import DEFAULT_AS_OF
+from carelake.sources import catalog
 from carelake.sources.tables import read_tables
 
 
@@ -174,6 +177,41 @@ def approx_residents_per_staff_month(care_events: DataFrame, rsd: float = 0.01)
     ).agg(F.approx_count_distinct("resident_id", rsd).alias("approx_residents"))
 
 
+def daily_reach(care_events: DataFrame, precision: int = 12) -> DataFrame:
+    """``staff_id, work_day, residents``: a sketch of the residents that each staff member served that day."""
+    return care_events.where(F.col("staff_id").isNotNull()).groupBy(
+        "staff_id", F.col("event_date").cast("date").alias("work_day")
+    ).agg(F.hll_sketch_agg("resident_id", precision).alias("residents"))
+
+
+def add_daily_reach(care_events: DataFrame, table: str = "silver.staff_daily_reach") -> None:
+    """Add the sketches of an extract to ``table``, creating it if absent.
+
+    Sketches of one day are merged when they are read. Merging one twice changes nothing, so late
+    events are simply added, and an extract that is delivered again does no harm.
+    """
+    spark = care_events.sparkSession
+    catalog.ensure_namespace(spark, table.split(".")[0])
+    daily = daily_reach(care_events)
+    if catalog.table_exists(spark, table):
+        daily.select(spark.table(table).columns).write.insertInto(table)
+    else:
+        catalog.create_table(daily, table)
+
+
+def staff_reach(daily: DataFrame, as_of=DEFAULT_AS_OF, periods: Sequence[int] = (30, 90, 365)) -> DataFrame:
+    """Residents that each staff member served in the last ``periods`` days before ``as_of``, from
+    stored daily sketches.
+
+    Columns are named ``residents_<days>d``. With 2^12 registers the standard error of a count is 1.6%;
+    the care events are not read again, whatever the periods.
+    """
+    age = day_diff(date_lit(as_of), "work_day")
+    served = lambda days: F.hll_sketch_estimate(F.hll_union_agg(F.when(age <= days, F.col("residents"))))
+    return daily.where((age > 0) & (age <= max(periods))).groupBy("staff_id").agg(
+        *[F.coalesce(served(days), F.lit(0)).alias(f"residents_{days}d") for days in periods])
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -214,6 +252,12 @@ def approx_residents_per_staff_month_job(spark, source_dir):
     return approx_residents_per_staff_month(_t(spark, source_dir, "care_events")["care_events"])
 
 
+def staff_reach_job(spark, source_dir):
+    table = "silver.staff_daily_reach"
+    add_daily_reach(_t(spark, source_dir, "care_events")["care_events"], table)
+    return staff_reach(catalog.current_table(spark, table))
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _EV = "(SELECT DISTINCT ON (care_event_id) * FROM care_events WHERE staff_id IS NOT NULL)"

@@ -103,3 +103,11 @@ def test_skew_join_equals_plain_join(spark, rows):
         got = skew_join(rows, small, "k", how, spread_by=F.col("id"), rows_per_task=50)
         want = rows.join(small, "k", how)
         assert sorted(rows_of(got.select(*want.columns))) == sorted(rows_of(want)), how
+
+
+def test_id_ranges_stay_even_with_a_few_ids_far_above(spark):
+    ids = spark.range(5000).selectExpr("IF(id > 4990, id * 1000000000000, id) AS id").union(spark.sql("SELECT NULL"))
+    ranged = ordered.with_id_bucket(ids, "id", "part", rows_per_bucket=500)
+    sizes = ranged.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).orderBy("part").collect()
+    assert max(r.n for r in sizes) < 800
+    assert sizes[-1].low is None and all(a.high < b.low for a, b in zip(sizes[:-1], sizes[1:-1]))

@@ -81,7 +81,7 @@ def test_residents_page_shallow_and_deep_agree(spark, sf01):
     residents = spark.read.parquet(os.path.join(sf01, "residents.parquet"))
     assert_same(w.residents_page(residents), sf01, w.RESIDENTS_PAGE_SQL, ordered=True)
     shallow = rows_of(w.residents_page(residents, 7, 40))
-    deep = rows_of(w.residents_page(residents, 7, 40, shallow_limit=0))
+    deep = rows_of(w.residents_page(residents, 7, 40, shallow_limit=0, rows_per_bucket=20))
     assert shallow == deep and len(shallow) == 7
     assert rows_of(w.residents_page(residents, 10, 10**6)) == []
 
