@@ -1,5 +1,6 @@
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -73,5 +74,19 @@ def test_documents_are_packed_whole(spark, odd_documents, no_documents):
     check_places(many, 10)
 
 
+def test_pieces_hold_the_ids_of_the_tokenizers_library(spark):
+    draw, size = random.Random(11), 16
+    texts = [None, ""] + ["".join(draw.choices(PIECES, k=draw.randint(0, 60))) for _ in range(200)]
+    tokenizer, want = Encoder(tokenizer_path()).tokenizer, set()
+    for i, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        cuts = [0, *range(len(ids) % size or size, len(ids) + 1, size)]
+        want |= {(i, n, a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes())) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = pack_documents(docs, tokenizer_path(), capacity=size).collect()
+    check_places(rows, size)
+    assert {(r.doc_id, r.piece, r.start, r.length, r.ids_crc32) for r in rows} == want
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert tokenizer_path().startswith(os.environ["TOKENIZER_DIR"])
