@@ -29,7 +29,7 @@ from carelake.llm.documents import slices, texts_of
 LONG = 16
 SECTION = 8
 SHORT = 64
-DIGITS = 5  # hexadecimal digits kept of a paragraph's or word's digest
+DIGITS = 10  # hexadecimal digits kept of a paragraph's or word's digest
 
 WORD = re.compile(r"\s*\S+\s*")
 
@@ -57,7 +57,7 @@ def fingerprint(text: str) -> str:
         if digest % SECTION == 0 or i == len(digests):
             section = blake2b(b"".join(d.to_bytes(8, "little") for d in current), digest_size=8)
             root.update(section.digest())
-            sections.append(section.hexdigest()[: 2 * DIGITS] + ":" + "".join(f"{d:016x}"[:DIGITS] for d in current))
+            sections.append(section.hexdigest() + ":" + "".join(f"{d:016x}"[:DIGITS] for d in current))
             current = []
     words = text.split() if len(text) < 16 * SHORT else []
     tail = "//" + "".join(f"{xxh3_64_intdigest(w):016x}"[:DIGITS] for w in words) if 0 < len(words) <= SHORT else ""

@@ -1,7 +1,6 @@
 import random
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from carelake.llm import chat, language_id, merkle, personal_data
@@ -42,6 +41,22 @@ def test_accounts_end_where_other_words_begin():
     assert list(personal_data.accounts(one + "x")) == []
 
 
+def test_accounts_have_the_length_of_their_country():
+    # Made up: the check digits fit the first 20 characters, which is no length of a British account.
+    rest = "WEST12345698765432"[:16]
+    check = next(f"{n:02}" for n in range(2, 99) if personal_data.mod_97(f"GB{n:02}{rest}"))
+    assert list(personal_data.accounts(f"GB{check}{rest} now")) == []
+
+
+def test_words_nearby_decide_what_is_masked():
+    # Made-up numbers that pass the check of card numbers, and addresses that may be versions.
+    for text in ("Release 10.4.2.1 is out", "ISBN 4111111111111111", "Row 0000000000000000"):
+        assert len(personal_data.find(text)) == 1 and personal_data.masked(text) == text
+    assert personal_data.masked("Log in at 10.4.2.1") == "Log in at [IP]"
+    assert personal_data.masked("Paid with 4111111111111111") == "Paid with [CARD]"
+    assert personal_data.masked("My credit card: 0000000000000000") == "My credit card: [CARD]"
+
+
 def test_long_secrets_are_masked_whole():
     # Made-up token.
     assert personal_data.masked("token=" + "aB3." * 400 + " end") == "token=[SECRET] end"
@@ -85,8 +100,7 @@ def test_language_of_held_out_documents(spark, sf01, odd_documents, no_documents
     kept = language_id.with_known_language(odd_documents, model)
     assert kept.columns == odd_documents.columns and {3, 4, 8, 9}.isdisjoint(r.doc_id for r in kept.collect())
     assert language_id.identify(no_documents, model).count() == 0
-    with pytest.raises(ValueError):
-        language_id.train(no_documents)
+    assert language_id.train(no_documents).languages == []
 
 
 def test_fingerprints_tell_edits():
