@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelake.operators.relational import union_all
@@ -29,25 +29,33 @@ REFERENCES = (
 )
 
 
-def _audit(tables: Mapping[str, DataFrame], child: str, column: str, parent: str) -> DataFrame:
-    used = tables[child].groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    known = tables[parent].select(column).distinct().withColumn("known", F.lit(True))
-    missing = F.col(column).isNull()
-    orphan = F.col(column).isNotNull() & F.col("known").isNull()
-    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("n"))), F.lit(0)).cast("long")
-    return used.join(known, column, "left").agg(
-        total(F.lit(True)).alias("row_count"), total(missing).alias("null_rows"),
-        total(orphan).alias("orphan_rows"), F.count_if(orphan).alias("orphan_keys"),
-    ).select(
-        F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
-        "row_count", "null_rows", "orphan_rows", "orphan_keys",
-    )
+def _audit(tables: Mapping[str, DataFrame], child: str) -> DataFrame:
+    """The audit of all references of one table, which is read once."""
+    parents = {column: parent for table, column, parent in REFERENCES if table == child}
+    value = lambda column: F.struct(F.lit(column).alias("child_column"), F.col(column).alias("value"))
+    used = tables[child].select(F.inline(F.array(*map(value, parents)))).groupBy("child_column", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    known = union_all([tables[parent].select(value(column).alias("v")).select("v.*").distinct()
+                       for column, parent in parents.items()]).withColumn("known", F.lit(True))
+    orphan = F.col("value").isNotNull() & F.col("known").isNull()
+
+    def counts(column: str, parent: str) -> Column:
+        own = F.col("child_column") == column
+        total = lambda rows: F.coalesce(F.sum(F.when(own & rows, F.col("n"))), F.lit(0)).cast("long")
+        return F.struct(
+            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"), F.lit(parent).alias("parent_table"),
+            total(F.lit(True)).alias("row_count"), total(F.col("value").isNull()).alias("null_rows"),
+            total(orphan).alias("orphan_rows"), F.count_if(own & orphan).alias("orphan_keys"))
+
+    # One row of totals, also for an empty table, with an entry for each reference.
+    return used.join(known, ["child_column", "value"], "left").agg(
+        F.array(*[counts(*reference) for reference in parents.items()]).alias("audit")).select(F.inline("audit"))
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per reference between the tables: rows, missing references, and
     references to nothing (rows and distinct values)."""
-    return union_all([_audit(tables, *reference) for reference in REFERENCES])
+    return union_all([_audit(tables, child) for child in dict.fromkeys(child for child, _, _ in REFERENCES)])
 
 
 def admission_reconciliation(residents: DataFrame, admissions: DataFrame) -> DataFrame:
