@@ -66,8 +66,8 @@ def test_rank_matches_window(spark, rows, average):
 
 
 def test_prefix_max_matches_window(spark, rows):
-    bucket = ordered.id_buckets(rows, "id", rows_per_bucket=97)
-    got = ordered.exclusive_prefix_max(rows, [F.col("id").asc()], bucket, "v", "m")
+    ranged = ordered.with_id_bucket(rows, "id", "range", rows_per_bucket=97)
+    got = ordered.exclusive_prefix_max(ranged, [F.col("id").asc()], F.col("range"), "v", "m")
     w = Window.orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     want = rows.select("id", F.max("v").over(w).alias("m"))
     assert sorted(rows_of(got.select("id", "m"))) == sorted(rows_of(want))
