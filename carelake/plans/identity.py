@@ -48,7 +48,8 @@ def resident_identity_links(residents: DataFrame) -> DataFrame:
     keyed = people.select("resident_id", "age", "gender", F.inline(rows)).withColumn("part", F.explode("parts")).drop("parts")
     near = keyed.select(F.col("resident_id").alias("other_id"), F.col("gender").alias("other_gender"), "by_first", "same",
                         F.col("other").alias("near"), "part", F.explode(F.array(*[F.col("age") + d for d in (-1, 0, 1)])).alias("age"))
-    pairs = keyed.join(near, ["by_first", "same", "part", "age"]).where(
+    # A person makes dozens of rows here, which Spark does not foresee: without the hint it would broadcast them all.
+    pairs = keyed.join(near.hint("merge"), ["by_first", "same", "part", "age"]).where(
         (F.col("resident_id") < F.col("other_id"))
         & (F.col("gender").isNull() | F.col("other_gender").isNull() | (F.col("gender") == F.col("other_gender")))
         & _one_edit_apart(F.col("other"), F.col("near")))

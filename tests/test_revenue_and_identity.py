@@ -50,6 +50,12 @@ def test_planted_misspellings_are_linked(spark):
     assert {tuple(p) for p in i.resident_identity_links(people).collect()} == pairs
 
 
+def test_names_are_compared_without_a_broadcast(spark, sf01, capsys):
+    i.resident_identity_links_job(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_research_extract_hides_small_groups(spark, sf01):
     residents, events = (spark.read.parquet(f"{sf01}/{t}.parquet") for t in ("residents", "care_events"))
     rows = rows_of(i.research_extract(residents, events, "made up for this test"))
