@@ -8,6 +8,7 @@ aggregation before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -171,10 +172,14 @@ def care_team_components(care_events: DataFrame) -> DataFrame:
 
 def approx_residents_per_staff_month(care_events: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct residents per staff member and month from a
-    HyperLogLog++ sketch with relative standard deviation ``rsd``."""
+    HyperLogLog sketch with relative standard deviation ``rsd``.
+
+    A sketch grows with the residents it has seen, so the many small groups take little memory.
+    """
+    precision = min(max(math.ceil(2 * math.log2(1.04 / rsd)), 4), 21)
     return care_events.where(F.col("staff_id").isNotNull()).groupBy(
         "staff_id", month_start("event_date").alias("month")
-    ).agg(F.approx_count_distinct("resident_id", rsd).alias("approx_residents"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("resident_id", precision)).alias("approx_residents"))
 
 
 def daily_reach(care_events: DataFrame, precision: int = 12) -> DataFrame:

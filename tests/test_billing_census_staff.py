@@ -85,3 +85,9 @@ def test_approx_residents_within_tolerance(spark, sf01):
     assert set(got) == {(r[0], r[1]) for r in rows}
     for sid, m, exact in rows:
         assert abs(got[(sid, m)] - exact) <= 0.15 * exact
+
+
+def test_approx_residents_hold_few_sketches_at_a_time(spark, sf01, capsys):
+    """An aggregate over objects sorts its rows when there are many groups; a plain one keeps a full-size sketch for each."""
+    s.approx_residents_per_staff_month_job(spark, sf01).explain()
+    assert capsys.readouterr().out.count("ObjectHashAggregate") == 2
