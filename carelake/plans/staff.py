@@ -11,14 +11,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import date_lit, day_diff, micros_between, month_start
 from carelake.operators import ordered
 from carelake.operators.graph import bipartite_components
 from carelake.operators.relational import distinct_by
-from carelake.operators.skew import skew_join
+from carelake.operators.skew import ROWS_PER_TASK, hot_keys, skew_join
 from carelake.session import DEFAULT_AS_OF
 from carelake.sources import catalog
 from carelake.sources.tables import read_tables
@@ -87,38 +87,54 @@ def staff_continuity(care_events: DataFrame) -> DataFrame:
     )
 
 
-def staff_double_booking(care_events: DataFrame) -> DataFrame:
+def staff_double_booking(care_events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Days on which events of a staff member overlap: the minutes recorded, those
     booked more than once, and the most events at one moment.
 
-    Events of 1 to 1440 minutes count, cut at midnight. Their starts and ends are summed per
-    moment and then added up in order, hour by hour, so that a crowded day is shared by many tasks.
+    Events of 1 to 1440 minutes count, cut at midnight. The starts and ends of a staff member's day are
+    added up in order. Those of members with over ``rows_per_task`` events are dealt out by hours. An hour
+    does not know how many events run as it begins, but only its lowest level can be idle time.
     """
-    day_us, minute_us, hour_us = 86_400_000_000, 60_000_000, 3_600_000_000
-    events = distinct_by(care_events, "care_event_id", _STAFFED).where(
-        F.col("staff_id").isNotNull() & F.col("duration_minutes").between(1, 1440)
-    )
+    day_us, minute_us, hour_us, whole_day = 86_400_000_000, 60_000_000, 3_600_000_000, -1
+    crowded = F.broadcast(hot_keys(care_events, "staff_id", rows_per_task))
     day = F.col("event_date").cast("date")
-    runs = events.select("staff_id", day.alias("day"), micros_between(day.cast("timestamp_ntz"), "event_date").alias("s"), (
-        F.col("duration_minutes") * minute_us).alias("us"))
-    part = lambda late, start, end: F.struct(F.date_add("day", late).alias("day"), start.alias("s"), end.alias("e"))
-    end = F.col("s") + F.col("us")
-    parts = F.array(part(0, F.col("s"), F.least(end, F.lit(day_us))), part(1, F.lit(0).cast("long"), end - day_us))
-    parts = runs.select("staff_id", F.inline(F.filter(parts, lambda p: p["e"] > p["s"])))
-    moments = parts.select("staff_id", "day", F.explode(F.array(
-        F.struct(F.col("s").alias("at"), F.lit(1).alias("change")), F.struct(F.col("e").alias("at"), F.lit(-1).alias("change"))
-    )).alias("m")).groupBy("staff_id", "day", "m.at").agg(
-        F.sum("m.change").alias("change"), F.sum(F.col("m.change") * -F.col("m.at")).alias("us"))
-    running = ordered.running_sum(
-        moments, ["staff_id", "day"], [F.col("at").asc()], F.floor(F.col("at") / hour_us), F.col("change"), "running",
-        null_keys=False)
-    busy = lambda n: (n > 0).cast("long")
-    # The time covered is the sum of the moments at which work stops less those at which it starts.
-    covered = F.col("at") * (busy(F.col("running") - F.col("change")) - busy(F.col("running")))
-    return running.groupBy("staff_id", "day").agg(
-        (F.sum("us") / minute_us).alias("recorded_minutes"),
-        ((F.sum("us") - F.sum(covered)) / minute_us).alias("double_booked_minutes"),
-        F.max("running").cast("long").alias("peak_events"),
+    start = micros_between(day.cast("timestamp_ntz"), "event_date")
+    runs = care_events.where(F.col("staff_id").isNotNull() & F.col("duration_minutes").between(1, 1440)).join(
+        crowded, "staff_id", "left").select("care_event_id", "staff_id", day.alias("day"), start.alias("s"), (
+            start + F.col("duration_minutes") * minute_us).alias("e"), F.col("__salts").isNotNull().alias("crowded"))
+    cut = lambda late, s, e: F.struct(F.date_add("day", late).alias("day"), s.alias("s"), e.alias("e"))
+    days = F.array(cut(0, F.col("s"), F.least("e", F.lit(day_us))), cut(1, F.lit(0).cast("long"), F.col("e") - day_us))
+    hour = lambda at: F.floor(at / hour_us).cast("int")
+    hours = F.when(F.col("crowded"), F.array_distinct(F.array(hour(F.col("s")), hour(F.col("e"))))).otherwise(F.array(F.lit(whole_day)))
+    group = ["staff_id", "day", "hour"]
+    parts = runs.select("care_event_id", "staff_id", "crowded", F.inline(F.filter(days, lambda p: p["e"] > p["s"]))).select(
+        "care_event_id", "staff_id", "day", "s", "e", F.explode(hours).alias("hour")).repartition(*group)
+    moments = F.array(*[F.struct(F.col(at).alias("at"), F.lit(change).alias("change")) for at, change in (("s", 1), ("e", -1))])
+    moments = parts.select(*group, "care_event_id", "s", "e", F.inline(F.filter(
+        moments, lambda m: (F.col("hour") == whole_day) | (F.col("hour") == hour(m["at"])))))
+    # Copies of an event are neighbours in this order, so one shuffle and one sort serve for all.
+    event = ["change", "care_event_id", "s", "e"]
+    previous = F.lag(F.struct(*event)).over(Window.partitionBy(*group).orderBy("at", *event))
+    moments = moments.withColumn("copy", previous.eqNullSafe(F.struct(*event))).where("NOT copy").select(*group, "at", "change")
+    ordered_moments = Window.partitionBy(*group).orderBy("at", "change")  # what ends makes room for what begins
+    levels = moments.withColumn("level", F.sum("change").over(ordered_moments.rowsBetween(Window.unboundedPreceding, 0))).withColumn(
+        "us", F.lead("at").over(ordered_moments) - F.col("at"))
+    levels = levels.withColumn("low", F.min("level").over(Window.partitionBy(*group)))
+    hours = levels.groupBy(*group).agg(
+        F.min("low").alias("low"), F.sum(F.when(F.col("level") == F.col("low"), F.col("us"))).alias("low_us"),
+        F.max("level").alias("high"), F.min("at").alias("first"), F.max("at").alias("last"), F.sum("change").alias("change"),
+        F.sum(-F.col("change") * F.col("at")).alias("recorded"),
+    ).where((F.col("hour") != whole_day) | (F.col("high") > 1))
+    by_hour = Window.partitionBy("staff_id", "day").orderBy("hour")
+    hours = hours.withColumn("after", F.sum("change").over(by_hour)).withColumn("before", F.col("after") - F.col("change")).withColumn(
+        "next", F.lead("first").over(by_hour))
+    idle = lambda level, us: F.coalesce(F.when(level == 0, us), F.lit(0))
+    hours = hours.withColumn("idle", idle(F.col("before") + F.col("low"), F.col("low_us")) + idle(F.col("after"), F.col("next") - F.col("last")))
+    covered = F.max("last") - F.min("first") - F.sum("idle")
+    return hours.groupBy("staff_id", "day").agg(
+        (F.sum("recorded") / minute_us).alias("recorded_minutes"),
+        ((F.sum("recorded") - covered) / minute_us).alias("double_booked_minutes"),
+        F.max(F.col("before") + F.col("high")).alias("peak_events"),
     ).where(F.col("peak_events") > 1)
 
 

@@ -64,6 +64,19 @@ def test_double_booking_of_events_that_touch_or_pass_midnight(spark):
     assert got == [(2, "2026-01-02", 40.0, 10.0, 2)]
 
 
+def test_double_booking_is_the_same_with_days_dealt_out_by_hours(spark, sf01):
+    events = spark.read.parquet(os.path.join(sf01, "care_events.parquet"))
+    whole, dealt = (sorted(rows_of(staff.staff_double_booking(events, n))) for n in (10**9, 1))
+    assert whole == dealt and len(whole) > 0
+
+
+def test_double_booking_shuffles_the_events_once(spark, sf01, capsys):
+    staff.staff_double_booking_job(spark, sf01).explain()
+    plan = capsys.readouterr().out
+    # The events, the counts of each staff member's events, and one row for each day with overlaps.
+    assert plan.count(" Exchange hashpartitioning") == 3
+
+
 def test_market_benchmark_by_hand(spark):
     facilities = spark.createDataFrame([(1, "OH", 10), (2, "OH", 0), (3, "TX", None)], "facility_id long, state string, beds_total long")
     residents = spark.createDataFrame(
