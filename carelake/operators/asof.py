@@ -32,8 +32,9 @@ def latest_before(
     first = F.col(rows).isNotNull() if inclusive else F.col(rows).isNull()
     local = Window.partitionBy(*keys, "__month").orderBy("__at", first, found)
     before = Window.partitionBy(*keys).orderBy("__month").rowsBetween(Window.unboundedPreceding, -1)
-    latest = F.max(F.when(F.col(found).isNotNull(), F.struct("__at", found)))
-    months = sides.groupBy(*keys, "__month").agg(latest[found].alias("__last"))
+    latest = F.max(F.struct(right_at.alias("__at"), other.alias(found)))
+    months = left.select(*keys, month_start(left_at).alias("__month")).distinct().join(
+        right.groupBy(*keys, month_start(right_at).alias("__month")).agg(latest[found].alias("__last")), [*keys, "__month"], "full")
     months = months.withColumn("__earlier", F.last("__last", ignorenulls=True).over(before)).drop("__last")
     here = sides.withColumn("__here", F.last(found, ignorenulls=True).over(local)).where(F.col(rows).isNotNull())
     joined = here.join(months, [*keys, "__month"])

@@ -7,12 +7,11 @@ Late events change earlier results, so the tables always state what all events s
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelake.functions.dates import MICROS_PER_HOUR, hours_between, micros_between, midnight_lit, month_start
 from carelake.operators.asof import latest_before
-from carelake.operators.ordered import with_previous
 from carelake.operators.relational import distinct_by
 from carelake.session import reliable_checkpoint
 from carelake.sources import catalog
@@ -26,13 +25,21 @@ BLOCK = 1_000_000  # resident ids whose silences are rewritten together
 NEVER, OPEN = "0001-01-01", "9999-12-31"
 
 
+def _outer_events(events: DataFrame, hours: float) -> DataFrame:
+    """Each resident's first and last event in every stretch of ``hours``. No silence fits between the two,
+    so those in between can't border one, and a resident has few rows however many events there are."""
+    stretch = F.floor(micros_between(midnight_lit(NEVER), "event_date") / int(hours * MICROS_PER_HOUR))
+    ends = events.groupBy("resident_id", stretch.alias("stretch")).agg(F.min("event_date").alias("first"), F.max("event_date").alias("last"))
+    return ends.select("resident_id", F.explode(F.array_distinct(F.array("first", "last"))).alias("event_date"))
+
+
 def _break_silences(batch: DataFrame, table: str, hours: float) -> None:
     """Cut the silences that events of the batch fall into.
 
     An event outside all silences changes nothing: the care around it was close enough already.
     """
     spark = batch.sparkSession
-    events = batch.select("resident_id", "event_date").distinct()
+    events = _outer_events(batch, hours)
     block = F.floor(F.col("resident_id") / BLOCK).cast("long")
     residents = events.select("resident_id").distinct()
     blocks = [r[0] for r in residents.select(block).distinct().collect()]
@@ -47,8 +54,8 @@ def _break_silences(batch: DataFrame, table: str, hours: float) -> None:
     broken = reliable_checkpoint(broken.select("resident_id", "event_date", "silence.since", "silence.until"))
     cut = broken.select("resident_id", "since", "until").distinct()
     points = broken.select("resident_id", "since", F.col("event_date").alias("until")).unionByName(cut)
-    parts = with_previous(points, ["resident_id", "since"], [F.col("until")], F.col("until").cast("date"), ["until"], null_keys=False)
-    parts = parts.select("resident_id", F.coalesce("prev_until", "since").alias("since"), "until", block.alias("resident_block"))
+    previous = F.lag("until").over(Window.partitionBy("resident_id", "since").orderBy("until"))
+    parts = points.select("resident_id", F.coalesce(previous, "since").alias("since"), "until", block.alias("resident_block"))
     silent = parts.where(micros_between("since", "until") > int(hours * MICROS_PER_HOUR))
     rest = silences.join(cut, ["resident_id", "since"], "left_anti")
     catalog.replace_partitions(reliable_checkpoint(rest.unionByName(silent)), table, ["resident_block"])

@@ -27,3 +27,14 @@ def test_streams_equal_the_batch_answer_for_files_in_any_order(spark, sf001, scr
                                              "gold.first_care_test", progress)
     assert_same(silent, sf001, g.STREAM_SILENT_RESIDENTS_SQL)
     assert_same(cared, sf001, g.STREAM_FIRST_CARE_SQL)
+
+
+def test_busy_residents_have_few_events_that_can_border_a_silence(spark):
+    """A made-up resident with an event every minute for four days, and one with two events."""
+    events = spark.range(4 * 1440).selectExpr("1L AS resident_id", "id AS minute").unionByName(
+        spark.createDataFrame([(2, 0), (2, 3000)], "resident_id long, minute long")).selectExpr(
+        "resident_id", "timestampadd(MINUTE, minute, TIMESTAMP_NTZ '2026-01-01 06:00:00') AS event_date")
+    rows = g._outer_events(events, 24).groupBy("resident_id").agg(
+        F.count("*"), F.min("event_date").cast("string"), F.max("event_date").cast("string")).collect()
+    assert sorted(map(tuple, rows)) == [(1, 10, "2026-01-01 06:00:00", "2026-01-05 05:59:00"),
+                                        (2, 2, "2026-01-01 06:00:00", "2026-01-03 08:00:00")]
