@@ -76,6 +76,22 @@ def test_strings_match_brute_force(passages, monkeypatch, crowd):
     assert {(*r[:4], bytes(r.kept)) for r in found} == want
 
 
+@pytest.mark.parametrize("crowd", [1, 1000])
+def test_strings_that_overlap_their_own_copy_go(spark, monkeypatch, crowd):
+    """A word written again and again holds equal windows, although no other text has it."""
+    monkeypatch.setattr(repeats, "CROWD", crowd)
+    draw = random.Random(9)
+    rows, want = [], {}
+    for i in range(80):
+        word = "".join(draw.sample("abcdefghijklmnop", draw.randint(4, 12)))
+        times = 400 // len(word) + draw.randint(0, 3)
+        rows.append((i, f"<{i}>{word * times}<{i}>"))
+        want[i] = len(word) * times if len(word) * times >= 400 + len(word) else 0
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = suffix_dedup.without_repeated_strings(docs).collect()
+    assert {r.doc_id: r.n_removed for r in found} == want and 0 < sum(map(bool, want.values())) < 80
+
+
 def test_common_passages_and_long_periods_take_few_rows(spark):
     """A passage in very many texts is cut into few parts each; a text of one letter has few anchors."""
     draw = random.Random(8)
