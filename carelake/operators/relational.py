staff_shift_sessions: drop copies where the events are put in order

Symptom: the report wrote 752 MB to shuffles for 6.06 million care events and read 885 MB.
Evidence: events were shuffled by id to drop repeated deliveries, then twice more by staff member and day to find the sessions.
Fix: events are shuffled once by staff member and day; copies are neighbours in the order that the sessions need, and are dropped there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1226 -> 854 s, shuffle 8.14 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.82 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 470 -> 537 MB; at 6 GB of input CPU 5549 -> 3879 s, shuffle 50.55 -> 32.90 GB, spill 0.00 -> 0.00 GB, read 4.93 -> 4.93 GB, longest task 14 -> 24 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1168 -> 861 s, shuffle 7.49 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -12,7 +12,7 @@ from __future__ import annotations
 import functools
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,17 +20,30 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def distinct_by(df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_by(
+    df: DataFrame, key: str | Sequence[str], columns: Sequence[str] | None = None,
+    groups: Sequence[str] = (), order: Sequence[str] = (),
+) -> DataFrame:
     """One row per key value, for tables whose rows sharing a key are copies.
 
     With ``columns`` (which must include the key) only those columns are
     kept, and since copies agree on every column the rows are deduplicated
     by a hash aggregate over them; otherwise the first row per key is kept.
     Either way the shuffle is on the id, never on a skewed business key.
+
+    Where the rows are next ordered within ``groups`` by ``order`` (both among ``columns``),
+    naming these makes copies neighbours in that order: one shuffle and one sort serve for
+    both. As with any window, a group lies in one task.
     """
     keys = [key] if isinstance(key, str) else list(key)
     if columns is not None:
         cols = list(dict.fromkeys([*keys, *columns]))
+        if groups:
+            within = list(dict.fromkeys([*order, *(c for c in cols if c not in groups)]))
+            ordered = Window.partitionBy(*groups).orderBy(*within)
+            same = [F.lag(c).over(ordered).eqNullSafe(F.col(c)) for c in within]
+            copy = functools.reduce(lambda a, b: a & b, same, F.lag(F.lit(True)).over(ordered).isNotNull())
+            return df.select(*cols).withColumn("__copy", copy).where("NOT __copy").drop("__copy")
         return df.select(*cols).distinct()
     return df.dropDuplicates(keys)
 

@@ -27,8 +27,8 @@ from carelake.sources.tables import read_tables
 _STAFFED = ["staff_id", "resident_id", "event_date", "duration_minutes"]
 
 
-def _staffed_events(care_events: DataFrame) -> DataFrame:
-    return distinct_by(care_events, "care_event_id", _STAFFED).where(F.col("staff_id").isNotNull())
+def _staffed_events(care_events: DataFrame, columns: Sequence[str] = _STAFFED, **placed: Sequence[str]) -> DataFrame:
+    return distinct_by(care_events, "care_event_id", columns, **placed).where(F.col("staff_id").isNotNull())
 
 
 def staff_workload_daily(care_events: DataFrame) -> DataFrame:
@@ -46,13 +46,14 @@ def staff_workload_daily(care_events: DataFrame) -> DataFrame:
 def staff_shift_sessions(care_events: DataFrame, gap_hours: float = 4) -> DataFrame:
     """Each staff member's events grouped into sessions separated by idle gaps
     longer than ``gap_hours``."""
-    events = _staffed_events(care_events).select(
-        "care_event_id", "staff_id", "resident_id", "event_date", "duration_minutes"
+    # A staff member's day is put in order once, for dropping copies as well as for the sessions.
+    events = _staffed_events(
+        care_events.withColumn("work_day", F.col("event_date").cast("date")), [*_STAFFED, "work_day"],
+        groups=["staff_id", "work_day"], order=["event_date", "care_event_id"],
     )
     order = [F.col("event_date").asc(), F.col("care_event_id").asc()]
-    day = F.col("event_date").cast("date")
     numbered = ordered.session_number(
-        events, ["staff_id"], order, "event_date", day, gap_hours, "__session", null_keys=False
+        events, ["staff_id"], order, "event_date", F.col("work_day"), gap_hours, "__session", null_keys=False
     )
     per_resident = numbered.groupBy("staff_id", "__session", "resident_id").agg(
         F.min("event_date").alias("__first"),

@@ -1,13 +1,17 @@
 """The bucketed ordered scans against plain Spark windows on rows built here:
 one key holds a third of all rows, values include NULLs, orderings tie."""
 
+import datetime as dt
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from carelake.operators import ordered
+from carelake.operators.relational import distinct_by
+from carelake.plans.staff import staff_shift_sessions
 from tests.helpers import rows_of
 
 
@@ -111,3 +115,35 @@ def test_id_ranges_stay_even_with_a_few_ids_far_above(spark):
     sizes = ranged.groupBy("part").agg(F.count("*").alias("n"), F.min("id").alias("low"), F.max("id").alias("high")).orderBy("part").collect()
     assert max(r.n for r in sizes) < 800
     assert sizes[-1].low is None and all(a.high < b.low for a, b in zip(sizes[:-1], sizes[1:-1]))
+
+
+@pytest.fixture(scope="module")
+def deliveries(spark):
+    """Made-up care events: one busy day, repeated rows, NULLs in every column but the id, and ids whose rows differ."""
+    rnd = random.Random(5)
+    some = lambda value: None if rnd.random() < 0.1 else value
+    start = dt.datetime(2026, 1, 1)
+    data = []
+    for i in range(800):
+        at = start + dt.timedelta(hours=rnd.choice([30, rnd.randint(0, 400)]), minutes=rnd.choice([0, 30]))
+        data.append((i - i % 9 // 8, some(rnd.randint(1, 5)), some(at), some(rnd.randint(1, 4)), some(rnd.choice([5, 60])), some(rnd.choice(["Bath", " bath", "Meal"]))))
+    data += rnd.sample(data, 200) + data[:20]
+    return spark.createDataFrame(
+        data, "care_event_id long, resident_id long, event_date timestamp_ntz, staff_id long, duration_minutes long, event_type string")
+
+
+def test_copies_next_to_each_other_are_dropped_like_any(deliveries):
+    columns = deliveries.columns
+    got = distinct_by(deliveries, "care_event_id", columns, groups=["staff_id"], order=["event_date", "care_event_id"])
+    assert Counter(map(tuple, got.select(columns).collect())) == Counter(map(tuple, deliveries.distinct().collect()))
+
+
+def test_sessions_shuffle_each_event_once_before_they_are_numbered(deliveries):
+    sessions = staff_shift_sessions(deliveries)
+    assert "hashpartitioning(care_event_id" not in sessions._jdf.queryExecution().executedPlan().toString()
+    w = Window.partitionBy("staff_id").orderBy("event_date", "care_event_id")
+    new = F.lag("event_date").over(w) >= F.col("event_date") - F.expr("INTERVAL 4 HOURS")
+    events = deliveries.drop("event_type").distinct().where("staff_id IS NOT NULL AND event_date IS NOT NULL")
+    want = events.withColumn("new", F.when(new, 0).otherwise(1)).withColumn("session", F.sum("new").over(w)).groupBy("staff_id", "session").agg(
+        F.min("event_date"), F.max("event_date"), F.count("*"), F.sum("duration_minutes"), F.count_distinct("resident_id")).drop("session")
+    assert sorted(rows_of(sessions.where("session_start IS NOT NULL")), key=str) == sorted(rows_of(want), key=str)
