event_type_transitions: shuffle events once and join nothing back

Symptom: the report wrote and read 606 MB of shuffles for 6.06 million care events, and scanned them twice.
Evidence: events were shuffled by id to drop repeated deliveries, then by resident and day; a join that fetched the previous day's last event did all of this a second time.
Fix: copies are dropped in the order that the sequence needs, after one shuffle by resident and day; only the first event of a day looks for an earlier day, so the join is gone. care_gaps uses the same scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 877 -> 721 s, shuffle 6.57 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 0.69 GB, longest task 10 -> 19 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 5182 -> 3178 s, shuffle 40.56 -> 12.34 GB, spill 0.00 -> 0.00 GB, read 8.34 -> 4.17 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 436 -> 269 MB; with hot keys, at 1 GB of input CPU 1203 -> 785 s, shuffle 6.34 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 0.69 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -11,7 +11,8 @@ or a range of ids). Rows are ordered inside ``(key, bucket)`` by an ordinary
 window; one summary row per bucket (its last row, its total) is then scanned
 per key, which is small because the number of buckets per key is bounded by
 the time span or by a chosen bucket count, not by the number of rows; the
-bucket results are joined back on ``(key, bucket)``.
+bucket results are joined back on ``(key, bucket)``. Looking back at the
+previous row needs no join: only the first row of a bucket looks beyond it.
 
 Every operator here is exact. The bucket column must be non-decreasing along
 the ordering: if row a precedes row b then bucket(a) <= bucket(b).
@@ -19,6 +20,7 @@ the ordering: if row a precedes row b then bucket(a) <= bucket(b).
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Mapping, Sequence
 
@@ -50,6 +52,34 @@ def _join_back(df: DataFrame, summary: DataFrame, cols: _Cols, null_keys: bool =
     return joined.drop(*[f"__k_{c}" for c in cols])
 
 
+def _look_back(
+    df: DataFrame, keys: _Cols, order: Sequence[Column], bucket: Column, carry: _Cols, prefix: str, null_keys: bool
+) -> DataFrame:
+    """``scan`` without sums. Only the first row of a bucket looks back beyond it, so those rows
+    alone are ordered per key, each with its bucket's last values, and nothing is joined back."""
+    b, exists = "__bucket", f"{prefix}exists"
+    data = df.withColumn(b, bucket)
+    local = Window.partitionBy(*keys, b).orderBy(*order)
+    whole = local.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per_key = Window.partitionBy(*keys).orderBy(b) if keys else Window.orderBy(b)
+
+    inside = data.select(
+        "*", F.lag(F.lit(True)).over(local).isNotNull().alias(exists),
+        *[F.lag(c).over(local).alias(f"{prefix}{c}") for c in carry],
+    ).where(exists)
+    first = data.select(
+        "*", F.lag(F.lit(True)).over(local).isNull().alias("__is_first"),
+        *[F.last(c).over(whole).alias(f"__last_{c}") for c in carry],
+    ).where("__is_first")
+    # As in a plain join, rows without a key have no earlier buckets unless NULL keys match.
+    known = functools.reduce(lambda a, c: a & F.col(c).isNotNull(), () if null_keys else keys, F.lit(True))
+    first = first.select(
+        *data.columns, F.lag(known, 1, False).over(per_key).alias(exists),
+        *[F.lag(F.when(known, F.col(f"__last_{c}"))).over(per_key).alias(f"{prefix}{c}") for c in carry],
+    )
+    return inside.unionByName(first).drop(b)
+
+
 def scan(
     df: DataFrame,
     keys: _Cols,
@@ -80,6 +110,8 @@ def scan(
     keys = list(keys)
     carry = list(carry)
     sums = dict(sums or {})
+    if not sums:
+        return _look_back(df, keys, order, bucket, carry, prefix, null_keys)
     b = "__bucket"
     data = df.withColumn(b, bucket)
     for name, (value, _strict) in sums.items():

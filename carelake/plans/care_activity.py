@@ -22,9 +22,9 @@ from carelake.operators.skew import broadcast_if_small
 from carelake.sources.tables import read_tables
 
 
-def delivered_once(care_events: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def delivered_once(care_events: DataFrame, columns: list[str] | None = None, **placed: list[str]) -> DataFrame:
     """Each delivered care event once, keeping ``columns`` (all when None)."""
-    return distinct_by(care_events, "care_event_id", columns)
+    return distinct_by(care_events, "care_event_id", columns, **placed)
 
 
 def _event_day() -> F.Column:
@@ -75,12 +75,12 @@ def care_minutes_rolling_7d(care_events: DataFrame) -> DataFrame:
     )
 
 
-def _resident_sequence(events: DataFrame, carry: list[str]) -> DataFrame:
+def _resident_sequence(events: DataFrame, carry: list[str], day: F.Column | None = None) -> DataFrame:
     return ordered.with_previous(
         events,
         ["resident_id"],
         [F.col("event_date").asc(), F.col("care_event_id").asc()],
-        _event_day(),
+        _event_day() if day is None else day,
         carry,
         null_keys=False,
     )
@@ -111,10 +111,12 @@ def event_type_mix_by_facility(care_events: DataFrame) -> DataFrame:
 
 def event_type_transitions(care_events: DataFrame) -> DataFrame:
     """How often each normalised event type follows another for one resident."""
+    # A resident's day is put in order once, for dropping copies as well as for the sequence.
     events = delivered_once(
-        care_events, ["resident_id", "event_date", "event_type"]
+        care_events.withColumn("event_day", _event_day()), ["resident_id", "event_day", "event_date", "event_type"],
+        groups=["resident_id", "event_day"], order=["event_date", "care_event_id"],
     ).withColumn("event_type", normalized("event_type"))
-    seq = _resident_sequence(events, ["event_type"])
+    seq = _resident_sequence(events, ["event_type"], F.col("event_day"))
     return seq.where(F.col("prev_exists")).groupBy(
         F.col("prev_event_type").alias("from_type"), F.col("event_type").alias("to_type")
     ).agg(F.count(F.lit(1)).alias("transitions"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from carelake.operators import ordered
 from carelake.operators.relational import distinct_by
+from carelake.plans.care_activity import event_type_transitions
 from carelake.plans.staff import staff_shift_sessions
 from tests.helpers import rows_of
 
@@ -147,3 +148,24 @@ def test_sessions_shuffle_each_event_once_before_they_are_numbered(deliveries):
     want = events.withColumn("new", F.when(new, 0).otherwise(1)).withColumn("session", F.sum("new").over(w)).groupBy("staff_id", "session").agg(
         F.min("event_date"), F.max("event_date"), F.count("*"), F.sum("duration_minutes"), F.count_distinct("resident_id")).drop("session")
     assert sorted(rows_of(sessions.where("session_start IS NOT NULL")), key=str) == sorted(rows_of(want), key=str)
+
+
+def test_rows_without_a_key_look_back_within_their_bucket_only(spark, rows):
+    rows = rows.selectExpr("id", "nullif(k, 1) AS k", "day", "minute", "v")
+    got = ordered.with_previous(rows, ["k"], _order(), F.col("day"), ["v"], null_keys=False)
+    w = Window.partitionBy("k", F.when(F.col("k").isNull(), F.col("day"))).orderBy(*_order())
+    want = rows.select("id", F.lag("v").over(w), F.lag(F.lit(1)).over(w).isNotNull())
+    assert sorted(rows_of(got.select("id", "prev_v", "prev_exists")), key=str) == sorted(rows_of(want), key=str)
+
+
+def test_transitions_shuffle_events_by_day_only_and_join_nothing_back(deliveries):
+    transitions = event_type_transitions(deliveries)
+    plan = transitions._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(care_event_id" not in plan and "Join" not in plan
+    # Events without a resident follow each other within a day only.
+    events = deliveries.select("care_event_id", "resident_id", "event_date", "event_type").distinct()
+    alone = F.when(F.col("resident_id").isNull(), F.col("event_date").cast("date"))
+    w = Window.partitionBy("resident_id", alone).orderBy("event_date", "care_event_id", "event_type")
+    kind = F.lower(F.trim("event_type"))
+    pairs = events.select(F.lag(F.lit(1)).over(w).alias("follows"), F.lag(kind).over(w).alias("a"), kind.alias("b")).where("follows = 1")
+    assert sorted(rows_of(transitions), key=str) == sorted(rows_of(pairs.groupBy("a", "b").count()), key=str)
