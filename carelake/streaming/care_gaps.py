stream_silent_residents: read each batch of events twice, not four times

Symptom: a batch of 6.06 million care events made the stream read 38.5 million rows.
Evidence: the residents of the batch were worked out anew from all of its events for every use, and the search for the silence around an event scanned the events twice, as only one of its sides left out events without a resident.
Fix: the residents, one row each, are kept once found; events without a resident, which no silence matches, are left out before the search, so both sides share one scan and one shuffle.
Effect: at 1 GB of input CPU 1286 -> 917 s, shuffle 4.73 -> 2.62 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.44 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 6236 -> 3810 s, shuffle 29.62 -> 16.48 GB, spill 0.00 -> 0.00 GB, read 25.53 -> 14.70 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1086 -> 865 s, shuffle 4.21 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 4.18 -> 2.41 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 440 -> 440 MB.

@@ -39,9 +39,10 @@ def _break_silences(batch: DataFrame, table: str, hours: float) -> None:
     An event outside all silences changes nothing: the care around it was close enough already.
     """
     spark = batch.sparkSession
-    events = _outer_events(batch, hours)
+    events = _outer_events(batch.where("resident_id IS NOT NULL"), hours)
     block = F.floor(F.col("resident_id") / BLOCK).cast("long")
-    residents = events.select("resident_id").distinct()
+    # One row per resident, kept because each use would read the whole batch anew.
+    residents = reliable_checkpoint(batch.select("resident_id").distinct())
     blocks = [r[0] for r in residents.select(block).distinct().collect()]
     if not blocks:
         return

@@ -1,8 +1,10 @@
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
+from carelake.sources import catalog
 from carelake.streaming import care_gaps as g
 from carelake.streaming.jobs import extract_glob
 from tests.helpers import assert_same
@@ -38,3 +40,27 @@ def test_busy_residents_have_few_events_that_can_border_a_silence(spark):
         F.count("*"), F.min("event_date").cast("string"), F.max("event_date").cast("string")).collect()
     assert sorted(map(tuple, rows)) == [(1, 10, "2026-01-01 06:00:00", "2026-01-05 05:59:00"),
                                         (2, 2, "2026-01-01 06:00:00", "2026-01-03 08:00:00")]
+
+
+def test_a_batch_is_read_twice_however_often_its_events_are_used(spark):
+    """Made-up events, one without a resident, one without a date, and one delivered twice."""
+    at = lambda day: dt.datetime(2026, 1, day)
+    events = [(1, at(1)), (1, at(1)), (1, at(5)), (2, at(2)), (None, at(3)), (3, None)]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        read.add(1)
+        return row
+
+    batch = spark.createDataFrame(spark.sparkContext.parallelize(events, 2).map(counted), "resident_id long, event_date timestamp_ntz")
+    table = "gold.silences_read_test"
+    catalog.ensure_namespace(spark, "gold")
+    columns = "resident_id long, since timestamp_ntz, until timestamp_ntz, resident_block long"
+    catalog.create_table(spark.createDataFrame([], columns), table, ["resident_block"])
+    g._break_silences(batch, table, 24)
+    never, still = dt.datetime(1, 1, 1), dt.datetime(9999, 12, 31)
+    rows = catalog.current_table(spark, table).select("resident_id", "since", "until").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted([
+        (1, never, at(1)), (1, at(1), at(5)), (1, at(5), still), (2, never, at(2)), (2, at(2), still),
+        (3, never, still), (None, never, still)], key=str)
+    assert read.value <= 2 * len(events)
